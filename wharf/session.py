@@ -62,3 +62,11 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path`` (empty when missing)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]

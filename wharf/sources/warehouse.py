@@ -299,6 +299,18 @@ class Warehouse:
         """Declare the catch-all partition of a level."""
         self._declare(table, level, Partition(DEFAULT, DEFAULT, ()))
 
+    def declare_partitions(self, table: str, level: int, partitions: Sequence[Partition]) -> None:
+        """Declare several partitions of one level in order, as one change."""
+        spec, layout = self.metadata(table)
+        lv = layout.level(level)
+        key_type = spec.column_type(lv.field)
+        new_layout = layout
+        for p in partitions:
+            new_layout = add_partition(new_layout, level, p, key_type)
+        if lv.has_default and key_type is not None and any(p.kind != DEFAULT for p in partitions):
+            self._reroute_default(table, spec, new_layout, level)
+        self._store_layout(table, new_layout)
+
     def _declare(self, table: str, level: int, p: Partition) -> None:
         spec, layout = self.metadata(table)
         lv = layout.level(level)

@@ -189,6 +189,26 @@ def group_writer(
     )
 
 
+def watermarked(df: DataFrame, column: str, delay: str, as_name: str | None = None) -> DataFrame:
+    """``df`` with a watermark on a timestamp column without time zone.
+
+    Spark keeps watermarks on TIMESTAMP columns, so the column is copied as
+    one (named ``as_name``, default ``<column>_time``); only differences of
+    times matter to a watermark, so the session time zone does not.
+    """
+    name = as_name or f"{column}_time"
+    return df.withColumn(name, F.col(column).cast("timestamp")).withWatermark(name, delay)
+
+
+def dedup_messages(df: DataFrame, horizon: str) -> DataFrame:
+    """Drop repeated deliveries of a msg_id received within ``horizon``.
+
+    Spark's keyed state forgets a message once the receive-time watermark is
+    ``horizon`` past it, so the state holds one horizon of messages.
+    """
+    return watermarked(df, "recv_ts", horizon).dropDuplicatesWithinWatermark(["msg_id"])
+
+
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
     """Run a query over everything available now, then stop."""
     q = writer.trigger(availableNow=True).start()
