@@ -661,3 +661,19 @@ def write_request_replay(spark: SparkSession, folder: str) -> DataFrame:
     wh.write(final, table)
     return wh.read(table, with_partitions=True).select(*_ALL_COLUMNS)
 
+
+
+WRITE_REQUEST_REPLAY_SQL = (
+    f"WITH r AS ({ROUTED_LOG_SQL}), "
+    "q AS (SELECT request_id, load_batch, pri_part, sub_part, overwrite, submitted_ts FROM write_requests "
+    "WHERE tbl_id = 101), "
+    "j AS (SELECT q.*, (q.pri_part IS NOT NULL AND q.pri_part NOT IN ('p_202603', 'p_202604', 'p_202605', 'default')) "
+    "OR (q.sub_part IS NOT NULL AND q.sub_part NOT IN ('sp_mobile', 'sp_web', 'sp_mini', 'default')) AS unknown, "
+    "coalesce((SELECT bool_or((q.pri_part IS NOT NULL AND r.part_l0 <> q.pri_part) OR (q.sub_part IS NOT NULL "
+    "AND r.part_l1 <> q.sub_part)) FROM r WHERE r.load_batch = q.load_batch), false) AS miss FROM q), "
+    "a AS (SELECT * FROM j WHERE NOT unknown AND NOT miss), "
+    "x AS (SELECT r.*, a.submitted_ts AS ts, a.request_id AS rid FROM a JOIN r USING (load_batch)) "
+    f"SELECT {', '.join(_ALL_COLUMNS)} FROM x WHERE NOT EXISTS (SELECT 1 FROM a o WHERE o.overwrite "
+    "AND (o.submitted_ts > x.ts OR (o.submitted_ts = x.ts AND o.request_id > x.rid)) "
+    "AND (o.pri_part IS NULL OR o.pri_part = x.part_l0) AND (o.sub_part IS NULL OR o.sub_part = x.part_l1))"
+)

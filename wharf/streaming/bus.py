@@ -61,15 +61,24 @@ class BusSource:
 
     ``file_glob`` restricts the files read inside ``path`` (for a capture
     file kept next to other tables); ``partitioned`` is true for a topic
-    store, whose topic / producer / batch come from folder names.
+    store, whose topic / producer / batch come from folder names, and
+    ``extra_partitions`` names further integer folder levels below them.
     """
 
     path: str
     file_glob: str | None = None
     partitioned: bool = False
+    extra_partitions: tuple[str, ...] = ()
+
+    @property
+    def schema(self) -> StructType:
+        out = StructType(list(ENVELOPE.fields))
+        for name in self.extra_partitions:
+            out = out.add(name, LongType())
+        return out
 
     def _reader(self, reader):
-        reader = reader.schema(ENVELOPE)
+        reader = reader.schema(self.schema)
         if self.file_glob:
             reader = reader.option("pathGlobFilter", self.file_glob)
         if self.partitioned:
