@@ -32,14 +32,20 @@ from wharf.sources.warehouse import ColumnDef
 from wharf.streaming.bus import (
     BusSource,
     Subscription,
-    dedup_messages,
     group_writer,
     progress_dir,
     run_available,
     subscribe,
     watermarked,
 )
-from wharf.streaming.sinks import await_all, dedup_within, drain_complete, drain_files, start_files
+from wharf.streaming.sinks import (
+    await_all,
+    dedup_within,
+    drain_complete,
+    drain_files,
+    first_deliveries,
+    start_files,
+)
 from wharf.streaming.topics import TopicStore
 
 CAPTURE_FILE = "bus_messages.parquet"
@@ -203,10 +209,10 @@ def topic_to_daily_table(spark: SparkSession, folder: str) -> DataFrame:
     )
     run = wh.root
     sub = Subscription("daily_loader", "app_log", start_at_latest=False)
-    stream = (
-        subscribe(spark, bus_source(folder), sub, f"{run}/progress")
-        .transform(lambda d: dedup_messages(d, DEDUP_HORIZON))
-        .select("msg_id", log_record_check(F.col("value")).alias("reason"), *log_record_columns(F.col("value")))
+    progress = f"{run}/progress"
+    firsts = first_deliveries(subscribe(spark, bus_source(folder), sub, progress), progress_dir(progress, sub), DEDUP_HORIZON)
+    stream = firsts.select(
+        "msg_id", log_record_check(F.col("value")).alias("reason"), *log_record_columns(F.col("value"))
     )
     marks = f"{run}/progress/commits"
 
@@ -221,7 +227,7 @@ def topic_to_daily_table(spark: SparkSession, folder: str) -> DataFrame:
         df.unpersist()
         _mark(spark, marks, batch_id)
 
-    run_available(group_writer(spark, stream, sub, f"{run}/progress").foreachBatch(each))
+    run_available(stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{run}/load_offsets"))
     return wh.read(table, with_partitions=True).select(
         "msg_id", "ds", "platform", "app_id", "user_key", "action", "amount_cents", "duration_ms", "note", "part_l0", "part_l1"
     )
@@ -296,9 +302,9 @@ def pay_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
         & ((amount == F.lit(NULL_TOKEN)) | (amount.rlike(r"^-?[0-9]+$") & amount.try_cast("bigint").isNotNull()))
         & F.col("event_ts").isNotNull()
     )
+    progress = f"{run}/progress"
     stream = (
-        subscribe(spark, bus_source(folder), sub, f"{run}/progress")
-        .transform(lambda d: dedup_messages(d, DEDUP_HORIZON))
+        first_deliveries(subscribe(spark, bus_source(folder), sub, progress), progress_dir(progress, sub), DEDUP_HORIZON)
         .select(
             "msg_id",
             F.date_trunc("hour", F.col("event_ts")).cast("timestamp_ntz").alias("event_hour"),
@@ -318,7 +324,7 @@ def pay_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
         df.unpersist()
         _mark(spark, marks, batch_id)
 
-    run_available(group_writer(spark, stream, sub, f"{run}/progress").foreachBatch(each))
+    run_available(stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{run}/load_offsets"))
     return wh.read(table, with_partitions=True)
 
 
@@ -337,17 +343,17 @@ def topic_relay(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "relay")
     store = TopicStore(spark, f"{run}/topics")
     progress = f"{run}/progress"
-    stream = (
-        subscribe(spark, bus_source(folder), sub, progress)
-        .where(F.col("value").isNotNull())
-        .transform(lambda d: dedup_messages(d, DEDUP_HORIZON))
-    )
     for _ in range(2):
+        stream = first_deliveries(
+            subscribe(spark, bus_source(folder), sub, progress).where(F.col("value").isNotNull()),
+            progress_dir(progress, sub),
+            DEDUP_HORIZON,
+        )
         q = store.publish_stream(
             stream,
             RELAY_TOPIC,
             f"relay.{sub.group}",
-            f"{progress_dir(progress, sub)}/offsets",
+            f"{progress_dir(progress, sub)}/relay_offsets",
             msg_id="msg_id",
             tid="tid",
             event_ts="event_ts",
@@ -413,10 +419,8 @@ def stream_windowed_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages per topic and tag in ten-minute event-time windows."""
     run = new_run_dir(spark, "windows")
     stream = (
-        bus_source(folder)
-        .read_stream(spark)
+        first_deliveries(bus_source(folder).read_stream(spark), run, DEDUP_HORIZON)
         .where(F.col("event_ts").isNotNull())
-        .transform(lambda d: dedup_messages(d, DEDUP_HORIZON))
         .groupBy(F.window("event_ts", "10 minutes"), "topic", "tid")
         .agg(F.count(F.lit(1)).alias("n_messages"))
     )
@@ -443,12 +447,13 @@ def stream_late_drop(spark: SparkSession, folder: str) -> DataFrame:
     return drain_files(stream, f"{run}/out", f"{run}/progress/offsets")
 
 
-def _record_events(spark: SparkSession, folder: str, topics: tuple[str, ...]) -> DataFrame:
+def _record_events(spark: SparkSession, folder: str, topics: tuple[str, ...], run: str) -> DataFrame:
+    """First deliveries on record topics with a producer time and a user key."""
     stream = bus_source(folder).read_stream(spark).where(F.col("topic").isin(*topics))
     return (
-        stream.select("msg_id", "event_ts", "recv_ts", record_user_key(F.col("value")).alias("user_key"))
+        first_deliveries(stream.select("msg_id", "event_ts", "recv_ts", "value"), run, DEDUP_HORIZON)
+        .select("msg_id", "event_ts", record_user_key(F.col("value")).alias("user_key"))
         .where(F.col("event_ts").isNotNull() & F.col("user_key").isNotNull())
-        .transform(lambda d: dedup_messages(d, DEDUP_HORIZON))
     )
 
 
@@ -456,7 +461,7 @@ def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """App-log sessions per user, split by more than thirty idle minutes."""
     run = new_run_dir(spark, "sessions")
     sessions = (
-        _record_events(spark, folder, ("app_log",))
+        _record_events(spark, folder, ("app_log",), run)
         .groupBy("user_key", F.session_window("event_ts", "30 minutes"))
         .agg(
             F.min("event_ts").alias("session_start"),
@@ -472,7 +477,7 @@ def stream_first_seen_user(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: first event, its message and the number of messages seen."""
     run = new_run_dir(spark, "firstseen")
     users = (
-        _record_events(spark, folder, ("app_log", "pay_events"))
+        _record_events(spark, folder, ("app_log", "pay_events"), run)
         .groupBy("user_key")
         .agg(F.min(F.struct("event_ts", "msg_id")).alias("first"), F.count(F.lit(1)).alias("n_messages"))
     )

@@ -373,7 +373,7 @@ class Warehouse:
         pdb = self.physical_db(db)
         if not self.spark.catalog.databaseExists(pdb):
             return False
-        return self.spark.catalog.tableExists(name.lower(), pdb)
+        return self.spark.catalog.tableExists(f"`{pdb}`.`{name.lower()}`")
 
     def partition_exists(self, table: str, name: str) -> bool:
         """Whether ``name`` is declared at level 0 or 1; rows are not needed."""

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import IntegerType, StructType
 
-from wharf.session import list_children, path_exists
+from wharf.session import list_children, make_dirs, path_exists
 from wharf.streaming.bus import run_available
 
 
@@ -66,29 +67,43 @@ def dedup_within(
 
     Rows equal in (key, time) are one delivery.  Every earlier delivery counts,
     emitted or not, so a redelivery after more than ``horizon`` is emitted
-    again.  The input is expected in time order across micro-batches.
-
-    Per micro-batch: deliveries are ordered per key with a window (small
-    groups: one message's deliveries), the gap to the previous delivery takes
-    the key's last time from the state of the previous batch, and the new
-    state keeps only keys seen within ``horizon`` of the newest time.  Output
-    and state are written under the batch id, so a re-run batch rewrites the
-    same result and a restart resumes from the last committed state.
+    again, and within a micro-batch the earliest delivery of a key wins.  The
+    input is expected in time order across micro-batches.
+
+    Per micro-batch, deliveries are ordered per key with a window (small
+    groups: one message's deliveries) and the gap to the previous delivery
+    takes the key's last time from the state.  The state is append-only:
+    each batch adds (key, last time) under ``batch=<id>/day=<day>``, and a
+    lookup reads only the days within ``horizon`` of the batch (partition
+    pruning), so nothing is rewritten as the state grows.  Output and state
+    are written under the batch id and the batch is marked done last, so a
+    re-run batch is skipped and a restart resumes where the last one ended.
     """
     spark: SparkSession = stream.sparkSession
-    state_schema = f"{key} bigint, last_ts timestamp_ntz"
-
-    def state_path(batch_id: int) -> str:
-        return f"{state_dir}/batch={batch_id}"
+    state_schema = f"{key} bigint, last_ts timestamp_ntz, batch int, day date"
+    marks = f"{state_dir}/_done"
 
     def each(df: DataFrame, batch_id: int) -> None:
-        deliveries = df.select(*columns).dropDuplicates([key, time_col])
-        done = [int(n.split("=", 1)[1]) for n in list_children(spark, state_dir) if n.startswith("batch=")]
-        earlier = [b for b in done if b < batch_id]
-        if earlier:
-            prev = spark.read.schema(state_schema).parquet(state_path(max(earlier)))
+        if path_exists(spark, f"{marks}/batch={batch_id}"):
+            return
+        deliveries = df.select(*columns).dropDuplicates([key, time_col]).persist()
+        oldest = deliveries.agg(F.min(time_col)).first()[0]
+        if oldest is None:
+            deliveries.unpersist()
+            make_dirs(spark, f"{marks}/batch={batch_id}")
+            return
+        since = F.lit(oldest).cast("timestamp_ntz") - F.expr(f"INTERVAL {horizon}")
+        if list_children(spark, state_dir):
+            prev = (
+                spark.read.schema(state_schema)
+                .option("basePath", state_dir)
+                .parquet(state_dir)
+                .where((F.col("batch") < batch_id) & (F.col("day") >= F.to_date(since)))
+                .groupBy(key)
+                .agg(F.max("last_ts").alias("last_ts"))
+            )
         else:
-            prev = spark.createDataFrame([], state_schema)
+            prev = spark.createDataFrame([], f"{key} bigint, last_ts timestamp_ntz")
         w = Window.partitionBy(key).orderBy(time_col)
         joined = deliveries.join(prev, key, "left").withColumn(
             "_before", F.coalesce(F.lag(time_col).over(w), F.col("last_ts"))
@@ -98,11 +113,11 @@ def dedup_within(
         ).select(*columns)
         emitted.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
         latest = deliveries.groupBy(key).agg(F.max(time_col).alias("last_ts"))
-        merged = prev.unionByName(latest).groupBy(key).agg(F.max("last_ts").alias("last_ts"))
-        newest = merged.agg(F.max("last_ts")).first()[0]
-        if newest is not None:
-            merged = merged.where(F.col("last_ts") >= F.lit(newest) - F.expr(f"INTERVAL {horizon}"))
-        merged.write.mode("overwrite").parquet(state_path(batch_id))
+        latest.withColumn("day", F.to_date("last_ts")).write.mode("overwrite").partitionBy("day").parquet(
+            f"{state_dir}/batch={batch_id}"
+        )
+        deliveries.unpersist()
+        make_dirs(spark, f"{marks}/batch={batch_id}")
 
     run_available(stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
     schema = stream.select(*columns).schema
@@ -111,6 +126,31 @@ def dedup_within(
     return spark.read.parquet(out_dir).select(*columns)
 
 
+def first_deliveries(stream: DataFrame, run_dir: str, horizon: str, key: str = "msg_id") -> DataFrame:
+    """A stream of each message's first delivery, through an exact dedup stage.
+
+    The bus stream is reduced by :func:`dedup_within` (the earliest delivery
+    of a message wins, repeats within ``horizon`` are dropped) into a table of
+    first deliveries under ``run_dir``; the returned streaming DataFrame reads
+    that table, so later stateful steps see each message once.
+    """
+    spark = stream.sparkSession
+    columns = stream.columns
+    dedup_within(
+        stream,
+        key,
+        "recv_ts",
+        horizon,
+        f"{run_dir}/first",
+        f"{run_dir}/first_state",
+        f"{run_dir}/first_offsets",
+        columns,
+    )
+    schema = StructType(list(stream.schema.fields)).add("batch", IntegerType())
+    make_dirs(spark, f"{run_dir}/first")
+    return spark.readStream.schema(schema).parquet(f"{run_dir}/first").drop("batch")
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()

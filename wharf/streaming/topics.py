@@ -80,12 +80,16 @@ class TopicStore:
         event_ts: Column | str | None = None,
         as_text: bool = False,
         policy: str = "stop",
+        files: int | None = None,
     ) -> PublishResult:
         """Publish the rows of ``df`` as one batch of ``producer``.
 
         With ``as_text`` a non-binary value is stringified and encoded as
         UTF-8; binary values are taken as they are.  ``tid`` is a column or,
         given as a plain tag with ``lit``, one fixed tag for the batch.
+        ``files`` fixes the number of segment files of the batch; a
+        subscription's fetch bound counts files, so bounded batches (such as
+        stream micro-batches) are written as one file.
         """
         if policy not in POLICIES:
             raise ValueError(f"policy must be one of {POLICIES}")
@@ -143,6 +147,8 @@ class TopicStore:
             recv.alias("recv_ts"),
         )
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        if files:
+            out = out.repartition(int(files))
         out.write.parquet(staging)
         counts = {k: _observed(obs, k) or 0 for k in ("published", "rejected")}
         if not rename_path(self.spark, staging, final):
@@ -165,6 +171,8 @@ class TopicStore:
         reported by each publish.
         """
 
+        kwargs.setdefault("files", 1)
+
         def each(batch_df: DataFrame, batch_id: int) -> None:
             res = self.publish(batch_df, topic, producer, batch_id, **kwargs)
             if totals is not None:
