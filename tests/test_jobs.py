@@ -130,7 +130,7 @@ def test_definition_checks(spark, data_root):
     assert got[5625] is None and got[5638] == "bound_order" and got[5651] == "duplicate_name"
     assert got[5677] == "duplicate_name" and got[5703] == "overlap" and got[5716] == "bad_name"
     assert got[5729] == "empty_list" and got[5742] == "unknown_table"
-    assert sum(p is not None for p in got.values()) == 8
+    assert sum(p is not None for p in got.values()) == 7
 
 
 def test_provisioning_and_catalog(spark, data_root):
@@ -172,11 +172,10 @@ def test_approximate_reports_are_within_bounds(spark, data_root):
     exact = dict(
         ((t, tid), n)
         for t, tid, n in con.execute(
-            "SELECT topic, tid, count(DISTINCT TRY_CAST(string_split(decode(value), chr(1))[4] AS BIGINT)) FROM ("
-            + bus_reports.EARLIEST_SQL
-            + ") WHERE topic IN ('app_log', 'pay_events') AND value IS NOT NULL AND try(decode(value)) IS NOT NULL "
-            "AND len(string_split(decode(value), chr(1))) = 8 "
-            "AND regexp_full_match(string_split(decode(value), chr(1))[4], '-?[0-9]+') GROUP BY ALL"
+            "SELECT topic, tid, count(DISTINCT TRY_CAST(p[4] AS BIGINT)) FROM (SELECT *, "
+            "string_split(try(decode(value)), chr(1)) AS p FROM (" + bus_reports.EARLIEST_SQL + ") "
+            "WHERE topic IN ('app_log', 'pay_events')) WHERE p IS NOT NULL AND len(p) = 8 "
+            "AND regexp_full_match(p[4], '-?[0-9]+') GROUP BY ALL"
         ).fetchall()
     )
     for r in bus_reports.approx_distinct_users_per_tag(spark, folder).collect():

@@ -134,9 +134,13 @@ def attribute(key: str) -> Column:
 
 
 def attribute_filter(sub: Subscription) -> Column:
+    """Predicate of the subscription's filter; NULL (dropped) for a missing attribute.
+
+    On the tag column it is a plain ``IN``, which reaches the Parquet scan.
+    """
     if sub.filter_key is None or not sub.filter_values:
         return F.lit(True)
-    return F.coalesce(attribute(sub.filter_key).isin(list(sub.filter_values)), F.lit(False))
+    return attribute(sub.filter_key).isin(list(sub.filter_values))
 
 
 def included_attribute(sub: Subscription) -> Column:
