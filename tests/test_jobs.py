@@ -21,6 +21,10 @@ RAW_TABLES = [
 ]
 
 PAIRS = {
+    "table_exists": (catalog.table_exists, catalog.TABLE_EXISTS_SQL),
+    "list_partitions": (catalog.list_partitions, catalog.LIST_PARTITIONS_SQL),
+    "table_info": (catalog.table_info, catalog.TABLE_INFO_SQL),
+    "partition_exists": (catalog.partition_exists, catalog.PARTITION_EXISTS_SQL),
     "url_resolution": (catalog.url_resolution, catalog.URL_RESOLUTION_SQL),
     "write_request_validation": (catalog.write_request_validation, catalog.WRITE_REQUEST_VALIDATION_SQL),
     "delimited_file_load": (loads.delimited_file_load, loads.DELIMITED_FILE_LOAD_SQL),

@@ -118,3 +118,16 @@ def test_dedup_within_horizon(spark, scratch):
         out = dedup_within(stream, "msg_id", "recv_ts", "7 days", f"{scratch}/out", f"{scratch}/state", f"{scratch}/ck", ["msg_id", "recv_ts"])
     got = sorted((r.msg_id, r.recv_ts) for r in out.collect())
     assert got == [(1, base), (1, base + dt.timedelta(days=11)), (2, base), (3, base + dt.timedelta(days=3))]
+
+
+def test_tag_filter_reaches_the_scan(spark, scratch):
+    store = TopicStore(spark, f"{scratch}/topics")
+    _publish(store, spark, [1, 2], 0, tid="keep")
+    sub = Subscription("plan", "topic_a", start_at_latest=False, filter_key="tid", filter_values=("keep",))
+    stream = subscribe(spark, store.source(), sub, f"{scratch}/progress")
+    q = stream.writeStream.format("noop").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    plan = q._jsq.explainInternal(False)
+    assert "In(tid, [keep])" in plan or "EqualTo(tid,keep)" in plan
+    assert "PartitionFilters: [isnotnull(topic" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Observation, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -70,3 +71,18 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def observed_metric(obs: Observation, name: str):
+    """An observed metric of a finished action.
+
+    When every input split was skipped (for example all Parquet row groups
+    pruned by statistics) no task reports metrics and Spark has no metrics
+    row; nothing passed the observed node, so the metric is empty.
+    """
+    try:
+        return obs.get.get(name)
+    except Py4JJavaError as e:
+        if "AssertionError" in str(e):
+            return None
+        raise

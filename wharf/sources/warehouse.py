@@ -30,7 +30,6 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +50,7 @@ from wharf.plans.partitions import (
     selection,
     spark_type,
 )
-from wharf.session import new_run_dir
+from wharf.session import new_run_dir, observed_metric
 
 FORMATS = ("parquet", "orc", "text")
 _SPEC_KEY = "wharf.spec"
@@ -691,7 +690,7 @@ class Warehouse:
             obs, F.collect_set(F.struct(F.col("part_l0"), F.col("part_l1"))).alias("leaves")
         )
         observed.hint("rebalance", *PART_COLUMNS).write.insertInto(key, overwrite=overwrite)
-        written = {(r[0], r[1]) for r in (_observed(obs, "leaves") or [])}
+        written = {(r[0], r[1]) for r in (observed_metric(obs, "leaves") or [])}
         if overwrite and truncate:
             pri, sub = scope if scope else (None, None)
             for leaf in self._existing_leaves(key):
@@ -717,21 +716,6 @@ class Warehouse:
         self._sql(f"TRUNCATE TABLE {key} PARTITION ({self._leaf_spec(leaf)})")
 
 
-def _observed(obs: Observation, name: str):
-    """An observed metric of a finished write.
-
-    When every input split was skipped (for example all Parquet row groups
-    pruned by statistics) no task reports metrics and Spark has no metrics
-    row; nothing passed the observed node, so the metric is empty.
-    """
-    try:
-        return obs.get.get(name)
-    except Py4JJavaError as e:
-        if "AssertionError" in str(e):
-            return None
-        raise
-
-
 def spec_from_row(row) -> TableSpec:
     """A :class:`TableSpec` from a row shaped like a table-definition record."""
     return TableSpec(

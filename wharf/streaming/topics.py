@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, StringType
 
-from wharf.session import path_exists, rename_path
-from wharf.sources.warehouse import _observed
+from wharf.session import observed_metric, path_exists, rename_path
 from wharf.streaming.bus import ENVELOPE, BusSource
 
 POLICIES = ("stop", "carry_on")
@@ -150,7 +149,7 @@ class TopicStore:
         if files:
             out = out.repartition(int(files))
         out.write.parquet(staging)
-        counts = {k: _observed(obs, k) or 0 for k in ("published", "rejected")}
+        counts = {k: observed_metric(obs, k) or 0 for k in ("published", "rejected")}
         if not rename_path(self.spark, staging, final):
             return PublishResult(0, 0, skipped=True)
         return PublishResult(int(counts.get("published", 0)), int(counts.get("rejected", 0)))
