@@ -30,6 +30,9 @@ PAIRS = {
     "delimited_file_load": (loads.delimited_file_load, loads.DELIMITED_FILE_LOAD_SQL),
     "binary_record_load": (loads.binary_record_load, loads.BINARY_RECORD_LOAD_SQL),
     "scan_binary_records": (loads.scan_binary_records, loads.SCAN_BINARY_RECORDS_SQL),
+    "create_table": (tables.create_table, tables.CREATE_TABLE_SQL),
+    "write_binary_records": (loads.write_binary_records, loads.WRITE_BINARY_RECORDS_SQL),
+    "delimited_records": (records.delimited_records, records.DELIMITED_RECORDS_SQL),
     "scan_table": (tables.scan_table, tables.SCAN_TABLE_SQL),
     "scan_partitions": (tables.scan_partitions, tables.SCAN_PARTITIONS_SQL),
     "scan_string_rows": (tables.scan_string_rows, tables.SCAN_STRING_ROWS_SQL),

@@ -11,6 +11,7 @@ folder with its ids and the reason, and never reaches the table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,12 +52,13 @@ def load_delimited_lines(wh: Warehouse, table: str, raw_lines: DataFrame) -> str
 
     Returns the quarantine folder (line_id, file_name, line_no, reason).
     """
-    checked = checked_lines(raw_lines)
+    checked = checked_lines(raw_lines).persist(StorageLevel.MEMORY_AND_DISK)
     q = quarantine_dir(wh, "log_lines")
     checked.where(F.col("reason") != "ok").select("line_id", "file_name", "line_no", "reason").write.mode(
         "overwrite"
     ).parquet(q)
     wh.write(checked.where(F.col("reason") == "ok"), table)
+    checked.unpersist()
     return q
 
 
@@ -70,8 +72,9 @@ def delimited_file_load(spark: SparkSession, folder: str) -> DataFrame:
 def load_binary_records(wh: Warehouse, table: str, records: DataFrame, key: str = "route_key") -> str:
     """Store records byte for byte, one targeted write per declared partition.
 
-    The route key is not stored: each write stamps its partition name.  NULL
-    payloads go to the quarantine with their record id.
+    The route key is not stored: each write stamps its partition name.  The
+    routed input is persisted once, so the writes do not rescan the source.
+    NULL payloads go to the quarantine with their record id.
     """
     _, layout = wh.metadata(table)
     level = layout.level(0)
@@ -79,10 +82,12 @@ def load_binary_records(wh: Warehouse, table: str, records: DataFrame, key: str
     records.where(F.col("value").isNull()).select("record_id", F.lit("null payload").alias("reason")).write.mode(
         "overwrite"
     ).parquet(q)
-    stored = records.where(F.col("value").isNotNull())
     target = route(level, F.col(key), "string")
+    stored = records.where(F.col("value").isNotNull()).select(target.alias("_route"), "value")
+    stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
     for name in level.names:
-        wh.write_records(stored.where(target == F.lit(name)).select("value"), table, name)
+        wh.write_records(stored.where(F.col("_route") == F.lit(name)).select("value"), table, name)
+    stored.unpersist()
     return q
 
 
@@ -145,3 +150,31 @@ WHERE value IS NOT NULL
   AND (route_key = 'north' OR route_key IS NULL
        OR route_key NOT IN ('north', 'south', 'east', 'west', 'central', 'polar'))
 """
+
+
+# Partition replaced by write_binary_records.
+REWRITTEN_RECORD_PARTITION = "r_north"
+
+
+def write_binary_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Store device records byte for byte, then replace one partition.
+
+    After the per-partition load, partition r_north is overwritten with its
+    records once each (repeated records collapsed by record id); the other
+    partitions keep their rows, repeats included.
+    """
+    wh, table = create_declared_table(spark, folder, DEVICE_RECORDS, "writerec")
+    records = read_table(spark, folder, "pb_records")
+    load_binary_records(wh, table, records)
+    _, layout = wh.metadata(table)
+    target = route(layout.level(0), F.col("route_key"), "string")
+    north = records.where(F.col("value").isNotNull() & (target == REWRITTEN_RECORD_PARTITION))
+    wh.write_records(north.dropDuplicates(["record_id"]).select("value"), table, REWRITTEN_RECORD_PARTITION)
+    return wh.read(table, with_partitions=True).select("part_l0", "value")
+
+
+WRITE_BINARY_RECORDS_SQL = (
+    f"SELECT part_l0, value FROM ({BINARY_RECORD_LOAD_SQL}) WHERE part_l0 <> 'r_north' UNION ALL "
+    "SELECT 'r_north', value FROM (SELECT DISTINCT ON (record_id) * FROM pb_records "
+    "WHERE value IS NOT NULL AND route_key = 'north')"
+)

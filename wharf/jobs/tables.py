@@ -677,3 +677,16 @@ WRITE_REQUEST_REPLAY_SQL = (
     "AND (o.submitted_ts > x.ts OR (o.submitted_ts = x.ts AND o.request_id > x.rid)) "
     "AND (o.pri_part IS NULL OR o.pri_part = x.part_l0) AND (o.sub_part IS NULL OR o.sub_part = x.part_l1))"
 )
+
+
+def create_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the declared log table with its partitions, load it, read it back.
+
+    The table comes from its declaration (columns, comment, storage, two
+    partition levels and their partitions); every log row is routed on load.
+    """
+    wh, table = loaded_log_table(spark, folder, "create")
+    return wh.read(table, with_partitions=True).select(*_ALL_COLUMNS)
+
+
+CREATE_TABLE_SQL = f"SELECT {', '.join(_ALL_COLUMNS)} FROM ({ROUTED_LOG_SQL})"
