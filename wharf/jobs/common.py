@@ -99,7 +99,7 @@ def provision(
     """Create every valid declared table with its partitions.
 
     The definition tables are catalog metadata (a handful of rows per table),
-    so they are read on the driver, which issues the DDL.
+    so they are read on the Spark driver, which issues the DDL.
     """
     tdefs = sorted(table_defs.collect(), key=lambda r: r["tbl_id"])
     pdefs = partition_defs.collect()

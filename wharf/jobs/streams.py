@@ -36,7 +36,6 @@ from wharf.streaming.bus import (
     progress_dir,
     run_available,
     subscribe,
-    watermarked,
 )
 from wharf.streaming.sinks import (
     await_all,
@@ -47,6 +46,7 @@ from wharf.streaming.sinks import (
     start_files,
 )
 from wharf.streaming.topics import TopicStore
+from wharf.streaming.windows import closing_tag_counts, open_tag_counts
 
 CAPTURE_FILE = "bus_messages.parquet"
 ARCHIVE = 104
@@ -418,33 +418,16 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_windowed_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages per topic and tag in ten-minute event-time windows."""
     run = new_run_dir(spark, "windows")
-    stream = (
-        first_deliveries(bus_source(folder).read_stream(spark), run, DEDUP_HORIZON)
-        .where(F.col("event_ts").isNotNull())
-        .groupBy(F.window("event_ts", "10 minutes"), "topic", "tid")
-        .agg(F.count(F.lit(1)).alias("n_messages"))
-    )
-    got = drain_complete(stream, f"{run}/out", f"{run}/progress/offsets")
+    firsts = first_deliveries(bus_source(folder).read_stream(spark), run, DEDUP_HORIZON)
+    got = drain_complete(open_tag_counts(firsts), f"{run}/out", f"{run}/progress/offsets")
     return got.select(F.col("window.start").alias("window_start"), "topic", "tid", "n_messages")
 
 
 def stream_late_drop(spark: SparkSession, folder: str) -> DataFrame:
     """Windowed tag counts finalized once a one-hour watermark passes them."""
     run = new_run_dir(spark, "latedrop")
-    stream = (
-        watermarked(bus_source(folder).read_stream(spark).where(F.col("event_ts").isNotNull()), "event_ts", "1 hour")
-        .dropDuplicatesWithinWatermark(["msg_id"])
-        .groupBy(F.window("event_ts_time", "10 minutes"), "topic", "tid")
-        .agg(F.count(F.lit(1)).alias("n_messages"))
-        .select(
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
-            "topic",
-            "tid",
-            "n_messages",
-        )
-    )
-    return drain_files(stream, f"{run}/out", f"{run}/progress/offsets")
+    counts = closing_tag_counts(bus_source(folder).read_stream(spark))
+    return drain_files(counts, f"{run}/out", f"{run}/progress/offsets")
 
 
 def _record_events(spark: SparkSession, folder: str, topics: tuple[str, ...], run: str) -> DataFrame:

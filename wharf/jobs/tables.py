@@ -599,7 +599,7 @@ def replay_requests(
     when no later applied overwrite covers its leaf, so the final table is
     computed in one pass instead of one write per request:
 
-    * rows are routed once and pre-aggregated to (batch, leaf) to judge the
+    * rows are routed once and pre-aggregated to (batch, leaf) to check the
       requests;
     * each applied overwrite is expanded to the declared leaves it covers
       (a metadata-sized set) and the latest one per leaf is kept;
@@ -621,7 +621,7 @@ def replay_requests(
         | (F.col("pri_part").isNotNull() & (F.col("part_l0") != F.col("pri_part")))
         | (F.col("sub_part").isNotNull() & (F.col("part_l1") != F.col("sub_part")))
     )
-    judged = (
+    checked = (
         reqs.join(batch_leaves, "load_batch", "left")
         .groupBy("request_id", "load_batch", "pri_part", "sub_part", "overwrite", "ord")
         .agg(F.max(F.when(F.col("n").isNotNull() & scope_miss, 1).otherwise(0)).alias("miss"))
@@ -632,7 +632,7 @@ def replay_requests(
     )
     status = F.when(unknown, "failed").when(F.col("miss") == 1, "failed").otherwise("applied")
     reason = F.when(unknown, "undeclared target partition").when(F.col("miss") == 1, "rows outside the target")
-    log = judged.select("request_id", "load_batch", "pri_part", "sub_part", "overwrite", "ord", status.alias("status"), reason.alias("reason"))
+    log = checked.select("request_id", "load_batch", "pri_part", "sub_part", "overwrite", "ord", status.alias("status"), reason.alias("reason"))
     applied = log.where(F.col("status") == "applied")
 
     all0 = F.array(*[F.lit(n) for n in names0])
