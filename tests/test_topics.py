@@ -40,6 +40,7 @@ def test_text_policies(spark, scratch):
     res = store.publish(df, "notes", "p", 1, value="note", tid="tid", as_text=True, policy="carry_on")
     assert (res.published, res.rejected) == (2, 1)
     assert sorted(r.text for r in store.read_text("notes").collect()) == ["x", "é"]
+    assert [(r.batch, r.published, r.rejected) for r in store.report("notes").collect()] == [(1, 2, 1)]
     nums = spark.createDataFrame([(5,), (-7,)], "n bigint")
     store.publish(nums, "nums", "p", 0, value="n", tid=F.lit("k"), as_text=True)
     assert sorted(r.text for r in store.read_text("nums").collect()) == ["-7", "5"]

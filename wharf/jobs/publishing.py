@@ -33,10 +33,12 @@ RECORD_DUMP_TAG = "pb_dump"
 
 
 def publish_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish device records unchanged under one tag; NULL payloads are rejected."""
-    run = new_run_dir(spark, "pubbytes")
-    store = TopicStore(spark, f"{run}/topics")
-    res = store.publish(
+    """Publish device records unchanged under one tag; NULL payloads are rejected.
+
+    The rejected count is in the topic's publish report.
+    """
+    store = TopicStore(spark, f"{new_run_dir(spark, 'pubbytes')}/topics")
+    store.publish(
         read_table(spark, folder, "pb_records"),
         "records",
         "pb_records",
@@ -45,9 +47,6 @@ def publish_bytes(spark: SparkSession, folder: str) -> DataFrame:
         tid=F.lit(RECORD_DUMP_TAG),
         policy="carry_on",
     )
-    spark.createDataFrame([(res.published, res.rejected)], "published bigint, rejected bigint").write.json(
-        f"{run}/publish_report"
-    )
     return store.read("records").select("tid", "value")
 
 

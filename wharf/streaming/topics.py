@@ -30,6 +30,7 @@ from wharf.session import observed_metric, path_exists, rename_path
 from wharf.streaming.bus import ENVELOPE, BusSource
 
 POLICIES = ("stop", "carry_on")
+_REPORT = "_report"
 
 
 @dataclass(frozen=True)
@@ -149,10 +150,31 @@ class TopicStore:
         if files:
             out = out.repartition(int(files))
         out.write.parquet(staging)
-        counts = {k: observed_metric(obs, k) or 0 for k in ("published", "rejected")}
+        counts = {k: int(observed_metric(obs, k) or 0) for k in ("published", "rejected")}
+        self.spark.createDataFrame(
+            [(counts["published"], counts["rejected"])], "published bigint, rejected bigint"
+        ).coalesce(1).write.json(f"{staging}/{_REPORT}")
         if not rename_path(self.spark, staging, final):
             return PublishResult(0, 0, skipped=True)
-        return PublishResult(int(counts.get("published", 0)), int(counts.get("rejected", 0)))
+        return PublishResult(counts["published"], counts["rejected"])
+
+    def report(self, topic: str) -> DataFrame:
+        """Published and rejected counts per (producer, batch) of a topic.
+
+        Each batch carries its report inside its folder, so the counts appear
+        together with the batch and survive restarts.
+        """
+        pattern = f"{self.root}/topic={topic}/producer=*/batch=*/{_REPORT}"
+        if not path_exists(self.spark, f"{self.root}/topic={topic}"):
+            return self.spark.createDataFrame([], "producer string, batch bigint, published bigint, rejected bigint")
+        rows = self.spark.read.schema("published bigint, rejected bigint").json(pattern)
+        path = F.input_file_name()
+        return rows.select(
+            F.regexp_extract(path, "/producer=([^/]+)/", 1).alias("producer"),
+            F.regexp_extract(path, "/batch=([0-9]+)/", 1).cast("bigint").alias("batch"),
+            "published",
+            "rejected",
+        )
 
     def publish_stream(
         self,
