@@ -72,7 +72,8 @@ def dedup_within(
 
     Per micro-batch, deliveries are ordered per key with a window (small
     groups: one message's deliveries) and the gap to the previous delivery
-    takes the key's last time from the state.  The state is append-only:
+    takes the key's last time from the state, semi-joined with the batch's
+    keys first so only matching state rows move.  The state is append-only:
     each batch adds (key, last time) under ``batch=<id>/day=<day>``, and a
     lookup reads only the days within ``horizon`` of the batch (partition
     pruning), so nothing is rewritten as the state grows.  Output and state
@@ -99,6 +100,7 @@ def dedup_within(
                 .option("basePath", state_dir)
                 .parquet(state_dir)
                 .where((F.col("batch") < batch_id) & (F.col("day") >= F.to_date(since)))
+                .join(deliveries.select(key).distinct(), key, "left_semi")
                 .groupBy(key)
                 .agg(F.max("last_ts").alias("last_ts"))
             )
