@@ -1,0 +1 @@
+"""Column functions: delimited records and UTF-8 handling."""

@@ -1,0 +1 @@
+"""DataFrame operators on message deliveries (see :mod:`wharf.operators.messages`)."""

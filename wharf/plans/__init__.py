@@ -1,0 +1 @@
+"""Partition definitions, routing and selection; table locators."""

@@ -58,13 +58,6 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, hdst))
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller created earlier in the same run."""
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty when missing)."""
     fs, hpath = _fs(spark, path)

@@ -1,0 +1 @@
+"""Warehouse tables: definitions, reads and writes by named partition."""

@@ -1,0 +1 @@
+"""Topics: publishing, subscriptions, exactly-once sinks and stream state."""
