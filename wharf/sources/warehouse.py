@@ -439,6 +439,7 @@ class Warehouse:
             .option("recursiveFileLookup", "true")
             .load(self.location(table))
         )
+
         def part(i: int) -> Column:
             name = F.regexp_extract(F.col("path"), f"/{PART_COLUMNS[i]}=([^/]+)/", 1)
             return F.reflect(F.lit("java.net.URLDecoder"), F.lit("decode"), name, F.lit("UTF-8"))
