@@ -132,3 +132,17 @@ def test_tag_filter_reaches_the_scan(spark, scratch):
     assert "In(tid, [keep])" in plan or "EqualTo(tid,keep)" in plan
     assert "PartitionFilters: [isnotnull(topic" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_start_position_ignores_session_time_zone(spark, scratch):
+    store = TopicStore(spark, f"{scratch}/topics")
+    _publish(store, spark, [1], 0)
+    cutoff = store.read("topic_a").agg(F.max("recv_ts")).first()[0]
+    _publish(store, spark, [2], 1)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        sub = Subscription("tz", "topic_a", start_at_latest=True, subscribed_ts=cutoff)
+        got = _consume(spark, store, sub, f"{scratch}/progress", f"{scratch}/out")
+        assert sorted(r.msg_id for r in got.collect()) == [2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -164,16 +164,23 @@ def start_position(
         return None
     saved = f"{progress_dir(progress_root, sub)}/start"
     if path_exists(spark, saved):
-        return spark.read.schema("cutoff timestamp_ntz").json(saved).first()["cutoff"]
+        text = spark.read.schema("cutoff string").json(saved).first()["cutoff"]
+        return datetime.fromisoformat(text) if text else None
     cutoff = sub.subscribed_ts
     if cutoff is None:
         cutoff = (
             source.read(spark).where(F.col("topic") == sub.topic).agg(F.max("recv_ts")).first()[0]
         )
-    spark.createDataFrame([(cutoff,)], "cutoff timestamp_ntz").coalesce(1).write.json(saved)
+    text = cutoff.isoformat(sep=" ") if cutoff is not None else None
+    spark.createDataFrame([(text,)], "cutoff string").coalesce(1).write.json(saved)
     return cutoff
 
 
+def ntz_literal(value: datetime) -> Column:
+    """A TIMESTAMP_NTZ literal, independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def subscribe(
     spark: SparkSession, source: BusSource, sub: Subscription, progress_root: str
 ) -> DataFrame:
@@ -185,7 +192,7 @@ def subscribe(
     df = source.read_stream(spark, max_files=sub.batch_count).where(F.col("topic") == sub.topic)
     cutoff = start_position(spark, source, sub, progress_root)
     if cutoff is not None:
-        df = df.where(F.col("recv_ts") > F.lit(cutoff).cast("timestamp_ntz"))
+        df = df.where(F.col("recv_ts") > ntz_literal(cutoff))
     return df.where(attribute_filter(sub)).withColumn("attr_value", included_attribute(sub))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import IntegerType, StructType
 
 from wharf.session import list_children, make_dirs, path_exists
-from wharf.streaming.bus import run_available
+from wharf.streaming.bus import ntz_literal, run_available
 
 
 def drain_files(
@@ -93,7 +93,7 @@ def dedup_within(
             deliveries.unpersist()
             make_dirs(spark, f"{marks}/batch={batch_id}")
             return
-        since = F.lit(oldest).cast("timestamp_ntz") - F.expr(f"INTERVAL {horizon}")
+        since = ntz_literal(oldest) - F.expr(f"INTERVAL {horizon}")
         if list_children(spark, state_dir):
             prev = (
                 spark.read.schema(state_schema)
