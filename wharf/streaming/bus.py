@@ -224,7 +224,10 @@ def dedup_messages(df: DataFrame, horizon: str) -> DataFrame:
     """Drop repeated deliveries of a msg_id received within ``horizon``.
 
     Spark's keyed state forgets a message once the receive-time watermark is
-    ``horizon`` past it, so the state holds one horizon of messages.
+    ``horizon`` past it, so the state holds one horizon of messages.  Within a
+    micro-batch an arbitrary delivery is kept, which is exact when deliveries
+    of a message are copies; ``wharf.streaming.sinks.first_deliveries`` keeps
+    the earliest one whatever they carry.
     """
     return watermarked(df, "recv_ts", horizon).dropDuplicatesWithinWatermark(["msg_id"])
 
