@@ -115,9 +115,9 @@ def dedup_within(
         ).select(*columns)
         emitted.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
         latest = deliveries.groupBy(key).agg(F.max(time_col).alias("last_ts"))
-        latest.withColumn("day", F.to_date("last_ts")).write.mode("overwrite").partitionBy("day").parquet(
-            f"{state_dir}/batch={batch_id}"
-        )
+        latest.withColumn("day", F.to_date("last_ts")).repartition("day").write.mode("overwrite").partitionBy(
+            "day"
+        ).parquet(f"{state_dir}/batch={batch_id}")
         deliveries.unpersist()
         make_dirs(spark, f"{marks}/batch={batch_id}")
 
