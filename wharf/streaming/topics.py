@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -165,9 +166,13 @@ class TopicStore:
         together with the batch and survive restarts.
         """
         pattern = f"{self.root}/topic={topic}/producer=*/batch=*/{_REPORT}"
+        empty = self.spark.createDataFrame([], "producer string, batch bigint, published bigint, rejected bigint")
         if not path_exists(self.spark, f"{self.root}/topic={topic}"):
-            return self.spark.createDataFrame([], "producer string, batch bigint, published bigint, rejected bigint")
-        rows = self.spark.read.schema("published bigint, rejected bigint").json(pattern)
+            return empty
+        try:
+            rows = self.spark.read.schema("published bigint, rejected bigint").json(pattern)
+        except AnalysisException:
+            return empty
         path = F.input_file_name()
         return rows.select(
             F.regexp_extract(path, "/producer=([^/]+)/", 1).alias("producer"),
