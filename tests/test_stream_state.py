@@ -48,3 +48,26 @@ def test_windows_close_and_late_messages_drop(spark, scratch):
     assert counts[T0] == 2
     assert T0 + dt.timedelta(minutes=90) in counts
     assert res.where(F.col("window_start") == T0).count() == 1
+
+
+def test_batch_applied_once_after_a_crash(spark, scratch):
+    from wharf.session import make_dirs
+    from wharf.streaming.sinks import load_batch_once
+
+    out = f"{scratch}/table"
+    rows = spark.createDataFrame([(1,), (2,)], "msg_id bigint")
+
+    def write(df):
+        df.write.mode("append").parquet(out)
+
+    def stored():
+        return spark.read.parquet(out)
+
+    marks = f"{scratch}/marks"
+    assert load_batch_once(spark, marks, 0, rows, write, stored)
+    assert not load_batch_once(spark, marks, 0, rows, write, stored)
+    # A crash after the write of batch 1 but before it was marked done.
+    write(spark.createDataFrame([(3,)], "msg_id bigint"))
+    make_dirs(spark, f"{marks}/started/batch=1")
+    load_batch_once(spark, marks, 1, spark.createDataFrame([(3,), (4,)], "msg_id bigint"), write, stored)
+    assert sorted(r.msg_id for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4]

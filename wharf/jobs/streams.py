@@ -27,7 +27,7 @@ from wharf.functions.records import (
 from wharf.jobs.common import create_declared_table, read_table
 from wharf.jobs.tables import partition_row_counts
 from wharf.plans.partitions import Partition
-from wharf.session import make_dirs, new_run_dir, path_exists
+from wharf.session import new_run_dir
 from wharf.sources.warehouse import ColumnDef
 from wharf.streaming.bus import (
     BusSource,
@@ -43,6 +43,7 @@ from wharf.streaming.sinks import (
     drain_complete,
     drain_files,
     first_deliveries,
+    load_batch_once,
     start_files,
 )
 from wharf.streaming.topics import TopicStore
@@ -193,15 +194,6 @@ def stream_consumer_group(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------- stream loads --
 
 
-def _once(spark: SparkSession, marks: str, batch_id: int) -> bool:
-    """True the first time a micro-batch is seen; marks it as done."""
-    return not path_exists(spark, f"{marks}/batch={batch_id}")
-
-
-def _mark(spark: SparkSession, marks: str, batch_id: int) -> None:
-    make_dirs(spark, f"{marks}/batch={batch_id}")
-
-
 def topic_to_daily_table(spark: SparkSession, folder: str) -> DataFrame:
     """Load valid app-log payloads into the day-and-platform table by leaf."""
     wh, table = create_declared_table(
@@ -217,15 +209,19 @@ def topic_to_daily_table(spark: SparkSession, folder: str) -> DataFrame:
     marks = f"{run}/progress/commits"
 
     def each(df: DataFrame, batch_id: int) -> None:
-        if not _once(spark, marks, batch_id):
-            return
         df.persist()
         df.where(F.col("reason") != "ok").select("msg_id", "reason").write.mode("overwrite").parquet(
             f"{run}/quarantine/batch={batch_id}"
         )
-        wh.write(df.where(F.col("reason") == "ok"), table, overwrite=False)
+        load_batch_once(
+            spark,
+            marks,
+            batch_id,
+            df.where(F.col("reason") == "ok"),
+            lambda rows: wh.write(rows, table, overwrite=False),
+            lambda: wh.read(table),
+        )
         df.unpersist()
-        _mark(spark, marks, batch_id)
 
     run_available(stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{run}/load_offsets"))
     return wh.read(table, with_partitions=True).select(
@@ -246,10 +242,7 @@ def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
     marks = f"{run}/progress/commits"
 
     def each(df: DataFrame, batch_id: int) -> None:
-        if not _once(spark, marks, batch_id):
-            return
-        wh.write(archive_rows(df), table, overwrite=False)
-        _mark(spark, marks, batch_id)
+        load_batch_once(spark, marks, batch_id, archive_rows(df), lambda rows: wh.write(rows, table, overwrite=False))
 
     run_available(stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{run}/progress/offsets"))
     return wh.read(table, with_partitions=True)
@@ -316,13 +309,17 @@ def pay_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
     marks = f"{run}/progress/commits"
 
     def each(df: DataFrame, batch_id: int) -> None:
-        if not _once(spark, marks, batch_id):
-            return
         df.persist()
         df.where(~F.col("valid")).select("msg_id").write.mode("overwrite").parquet(f"{run}/quarantine/batch={batch_id}")
-        wh.write(df.where(F.col("valid")), table, overwrite=False)
+        load_batch_once(
+            spark,
+            marks,
+            batch_id,
+            df.where(F.col("valid")),
+            lambda rows: wh.write(rows, table, overwrite=False),
+            lambda: wh.read(table),
+        )
         df.unpersist()
-        _mark(spark, marks, batch_id)
 
     run_available(stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{run}/load_offsets"))
     return wh.read(table, with_partitions=True)

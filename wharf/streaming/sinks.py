@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -153,6 +155,35 @@ def first_deliveries(stream: DataFrame, run_dir: str, horizon: str, key: str = "
     return spark.readStream.schema(schema).parquet(f"{run_dir}/first").drop("batch")
 
 
+def load_batch_once(
+    spark: SparkSession,
+    marks: str,
+    batch_id: int,
+    rows: DataFrame,
+    write: Callable[[DataFrame], object],
+    stored_keys: Callable[[], DataFrame] | None = None,
+    key: str = "msg_id",
+) -> bool:
+    """Apply one micro-batch to a table exactly once.
+
+    The batch is marked started before the write and done after it.  A batch
+    already done is skipped.  A batch that started but never finished (the
+    write may have committed before a crash) is re-applied without the keys
+    already stored, read from ``stored_keys``; with no ``stored_keys`` it is
+    re-applied whole.  Returns whether anything was written.
+    """
+    done = f"{marks}/done/batch={batch_id}"
+    started = f"{marks}/started/batch={batch_id}"
+    if path_exists(spark, done):
+        return False
+    if path_exists(spark, started) and stored_keys is not None:
+        rows = rows.join(stored_keys().select(key).distinct(), key, "left_anti")
+    make_dirs(spark, started)
+    write(rows)
+    make_dirs(spark, done)
+    return True
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()
