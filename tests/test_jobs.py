@@ -204,3 +204,21 @@ def test_approximate_reports_are_within_bounds(spark, data_root):
     for d, b in bounds:
         assert sum(t < b for t in times) / len(times) <= d / 10 + 0.005
         assert sum(t <= b for t in times) / len(times) >= d / 10 - 0.005
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_replay_log_agrees_with_request_validation(spark, data_root, sample):
+    from pyspark.sql import functions as F
+
+    from wharf.jobs.common import create_log_table, read_table, typed_log_rows
+
+    folder = f"{data_root}/{sample}"
+    wh, table = create_log_table(spark, folder, "replaylog")
+    requests = read_table(spark, folder, "write_requests").where(F.col("tbl_id") == 101)
+    _, log = tables.replay_requests(wh, table, requests, typed_log_rows(read_table(spark, folder, "log_rows")))
+    applied = {r.request_id: r.status for r in log.collect()}
+    status = {r.request_id: r.status for r in catalog.write_request_validation(spark, folder).collect()}
+    assert applied
+    for rid, st in applied.items():
+        failed = status[rid] in ("unknown_partition", "outside_target")
+        assert (st == "failed") == failed, (rid, st, status[rid])
