@@ -157,10 +157,16 @@ def test_provisioning_and_catalog(spark, data_root):
 
 
 def test_catalog_snapshot_sizes(spark, data_root):
-    snap = catalog.catalog_snapshot(spark, f"{data_root}/sf0.001").collect()
+    folder = f"{data_root}/sf0.001"
+    snap = {r.tbl_id: r for r in catalog.catalog_snapshot(spark, folder).collect()}
     assert len(snap) == 9
-    for r in snap:
+    for r in snap.values():
         assert (r.size_bytes > 0) == (r.n_rows > 0)
+    assert snap[101].n_rows == spark.read.parquet(f"{folder}/log_rows.parquet").count()
+    assert snap[102].n_rows == loads.delimited_file_load(spark, folder).count()
+    assert snap[103].n_rows == loads.binary_record_load(spark, folder).count()
+    assert all(snap[t].n_rows == 0 for t in (104, 105, 106, 107, 108, 109))
+    assert snap[104].n_partitions == 17 and snap[105].n_partitions == 0
 
 
 def test_table_size_adds_up(spark, data_root):
