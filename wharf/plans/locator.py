@@ -33,6 +33,8 @@ def parse_locator(text: str) -> Locator:
     m = _LOCATOR.match(text or "")
     if not m:
         raise ValueError(f"not a table locator: {text!r}")
+    if "*" in (m.group(1), m.group(2)):
+        raise ValueError(f"a locator names one database and one table: {text!r}")
 
     def names(part: str | None) -> tuple[str, ...]:
         if part is None or part == "*":
