@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -225,3 +227,35 @@ def test_observed_leaves_when_every_row_group_is_pruned(spark, scratch):
     wh.add_default_partition("ods.o")
     nothing = spark.read.parquet(src).where(F.col("id") > 1000)
     assert wh.write(nothing, "ods.o", "sp_web") == set()
+
+
+def _brute_leaf(ds, platform):
+    if ds is None or ds >= dt.date(2026, 5, 1):
+        l0 = "default"
+    elif ds < dt.date(2026, 4, 1):
+        l0 = "p_03"
+    else:
+        l0 = "p_04"
+    l1 = {"ios": "sp_mobile", "android": "sp_mobile", "web": "sp_web"}.get(platform, "default")
+    return l0, l1
+
+
+_days = st.one_of(st.none(), st.dates(dt.date(2026, 2, 1), dt.date(2026, 6, 30)))
+_platforms = st.one_of(st.none(), st.sampled_from(["ios", "android", "web", "Web", " web", "", "mini"]))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(_days, _platforms), min_size=0, max_size=25))
+def test_every_row_lands_in_exactly_one_declared_leaf(spark, rows):
+    import uuid
+
+    from wharf.session import new_run_dir
+
+    root = new_run_dir(spark, "prop")
+    wh, t = _table(spark, root, name=f"p{uuid.uuid4().hex[:6]}")
+    df = spark.createDataFrame(
+        [(i, d, p, None) for i, (d, p) in enumerate(rows)], "id bigint, ds date, platform string, note string"
+    )
+    wh.write(df, t)
+    got = sorted((r.id, r.part_l0, r.part_l1) for r in wh.read(t, with_partitions=True).collect())
+    assert got == sorted((i, *_brute_leaf(d, p)) for i, (d, p) in enumerate(rows))
