@@ -173,10 +173,10 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     copies = filled.groupBy("digest", "n").agg(F.min("doc").alias("first"))
     same = stored(filled.select("doc", "digest", "n").join(copies, ["digest", "n"]).select("doc", "first").distinct(), "copies")
 
-    firsts = filled.join(same.where("doc = first").select("doc"), "doc", "left_semi")
-    rare = firsts.select("doc", "n", F.explode("rare").alias("shingle"))
+    rare = filled.select("doc", "n", F.explode("rare").alias("shingle"))
     frequent = rare.groupBy("shingle").count().where("count > 1").select("shingle")
-    rows = stored(rare.join(frequent, "shingle", "left_semi"), "rare")
+    firsts = same.where("doc = first").select("doc")
+    rows = stored(rare.join(frequent, "shingle", "left_semi").join(firsts, "doc", "left_semi"), "rare")
     sets = stored(_sets(texts.join(rows.select("doc").distinct(), "doc", "left_semi")), "sets").dropDuplicates(["doc"])
 
     links = same.where("doc != first").select(F.col("doc").alias("a"), F.col("first").alias("b"))
