@@ -32,7 +32,7 @@ def words(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
-def _grams(rows: DataFrame, keep: list[str]) -> DataFrame:
+def grams(rows: DataFrame, keep: list[str]) -> DataFrame:
     """One row per run of ``length`` words in ``words``: where it starts, and two hashes of it."""
     size = F.size("words")
     starts = F.when(size >= F.col("length"), F.sequence(F.lit(1), size - F.col("length") + 1))
@@ -46,7 +46,7 @@ def benchmark_windows(benchmark: DataFrame, *, id_col: str = "item_id", text_col
     """Distinct windows (``length``, ``gram``, ``check``) and the ``items`` that hold each."""
     items = benchmark.select(F.col(id_col).cast("string").alias("item"), words(F.col(text_col)).alias("words"))
     items = items.where(F.size("words") > 0).withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
-    return _grams(items, ["item"]).groupBy("length", "gram", "check").agg(F.collect_set("item").alias("items"))
+    return grams(items, ["item"]).groupBy("length", "gram", "check").agg(F.collect_set("item").alias("items"))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -66,7 +66,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_i
     texts = docs.select(
         F.col(id_col), F.xxhash64(text_col).alias("text_key"), words(F.col(text_col)).alias("words")
     ).withColumn("length", F.explode(F.lit(lengths)))
-    hits = _grams(texts, [id_col, "text_key"]).join(windows, ["length", "gram", "check"])
+    hits = grams(texts, [id_col, "text_key"]).join(windows, ["length", "gram", "check"])
     return hits.groupBy(id_col, "text_key").agg(
         F.collect_set(F.struct("start", "length")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
