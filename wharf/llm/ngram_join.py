@@ -13,7 +13,8 @@ that pass the bound are opened.
    compared with the centre only, so a large set of near copies takes linear
    work.  Linked documents form components, cut into groups of bounded size.
 4. What is left are documents that share a rare shingle but lie in different
-   components.  They are compared by group: bound first, members after.
+   components.  The matrix holds the rare shingles of each group; how many of
+   them a document shares bounds its similarity to all members.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ PERCENT = 80
 TABLE_BITS, BLOCK_BITS = 22, 16
 #: Rounds in which documents are compared with centres only, and groups that a component is cut into per so many members.
 ROUNDS, MEMBERS = 2, 32
+#: Document ids up to this many (about 20 MB) are broadcast; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def shingle_frequencies(docs: DataFrame, *, text_col: str = "text") -> np.ndarray:
@@ -107,11 +110,35 @@ def _alike(common: Column, a: Column, b: Column) -> Column:
     return 100 * common >= PERCENT * (a + b - common)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs ``a``, ``b`` whose sets reach the threshold."""
-    left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b"))
-    both = pairs.join(left, "a").join(right, "b")
+def _least_common(a: Column, b: Column) -> Column:
+    """Rare shingles that sets of these sizes have in common at least, if they are linked.
+
+    One set's rare shingles end first in the common order; the other set's
+    shingles up to there are all among its own rare ones.  What is missing from
+    the overlap that a link needs must therefore lie in the rest of that set.
+    """
+    overlap = F.ceil(PERCENT * (a + b) / (100 + PERCENT))
+    return overlap - F.ceil(PERCENT * F.greatest(a, b) / 100)
+
+
+def _among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of some documents; their ids are broadcast while there are few enough."""
+    ids = ids.distinct()
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc", "left_semi")
+
+
+def _verified(pairs: DataFrame, rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those pairs ``a``, ``b`` whose shingle sets reach the threshold.
+
+    Pairs with too few rare shingles in common go first, which leaves few others.
+    """
+    left = rows.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), "shingle")
+    right = rows.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), "shingle")
+    met = pairs.join(left, "a").join(right, ["b", "shingle"]).groupBy("a", "b", "n_a", "n_b").count()
+    met = stored(met.where(F.col("count") >= _least_common(F.col("n_a"), F.col("n_b"))).select("a", "b"), "pairs")
+    sets = _sets(_among(texts, met.select(F.explode(F.array("a", "b")).alias("doc")))).dropDuplicates(["doc"])
+    both = met.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a")), "a")
+    both = both.join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b")), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(_alike(common, F.size("of_a"), F.size("of_b"))).select("a", "b")
 
@@ -138,25 +165,21 @@ def _across(rows: DataFrame) -> DataFrame:
     return rows.join(several.where("low != high").select("shingle"), "shingle", "left_semi")
 
 
-def _group_links(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between different components, found through the token-group matrix."""
+def _group_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of documents in different components that the token-group matrix cannot rule out."""
     sizes = rows.select("doc", "component").distinct().groupBy("component").agg(F.count("*").alias("members"))
-    rows = rows.join(sizes, "component")
     share = F.pmod(F.xxhash64("doc"), F.ceil(F.col("members") / MEMBERS))
-    rows = stored(rows.withColumn("group", F.struct("component", share.alias("part"))), "groups")
+    rows = stored(rows.join(sizes, "component").withColumn("group", F.struct("component", share.alias("part"))), "groups")
     order = F.struct("members", "component")
-    groups = rows.groupBy("shingle", "group").agg(F.min(order).alias("order"), F.min("n").alias("least"), F.max("n").alias("most"))
+    extent = rows.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    matrix = rows.groupBy("shingle", "group").agg(F.min(order).alias("order"))
     queries = rows.select("shingle", F.col("doc").alias("query"), "n", order.alias("own"))
-    met = queries.join(groups, "shingle").where(F.col("own") < F.col("order"))
-    met = met.where((100 * F.col("most") >= PERCENT * F.col("n")) & (100 * F.col("n") >= PERCENT * F.col("least")))
-    met = met.select("query", "group").distinct()
-
-    members = rows.select("group", "doc").distinct().join(met.select("group").distinct(), "group", "left_semi").join(sets, "doc")
-    matrix = members.groupBy("group").agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union"))
-    asked = met.join(sets.select(F.col("doc").alias("query"), "shingles"), "query").join(matrix, "group")
-    open_ = asked.where(100 * F.size(F.array_intersect("shingles", "union")) >= PERCENT * F.size("shingles")).select("query", "group")
-    pairs = open_.join(rows.select("group", "doc").distinct(), "group")
-    return _verified(pairs.select(F.col("query").alias("a"), F.col("doc").alias("b")), sets)
+    overlap = queries.join(matrix, "shingle").where(F.col("own") < F.col("order")).groupBy("query", "n", "group").count()
+    bound = F.least(_least_common(F.col("n"), F.col("least")), _least_common(F.col("n"), F.col("most")))
+    opened = overlap.join(extent, "group").where(F.col("count") >= bound)
+    opened = opened.where((100 * F.col("most") >= PERCENT * F.col("n")) & (100 * F.col("n") >= PERCENT * F.col("least")))
+    members = rows.select("group", "doc").distinct()
+    return opened.join(members, "group").select(F.col("query").alias("a"), F.col("doc").alias("b"))
 
 
 def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,16 +200,15 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     frequent = rare.groupBy("shingle").count().where("count > 1").select("shingle")
     firsts = same.where("doc = first").select("doc")
     rows = stored(rare.join(frequent, "shingle", "left_semi").join(firsts, "doc", "left_semi"), "rare")
-    sets = stored(_sets(texts.join(rows.select("doc").distinct(), "doc", "left_semi")), "sets").dropDuplicates(["doc"])
 
     links = same.where("doc != first").select(F.col("doc").alias("a"), F.col("first").alias("b"))
     near = links.limit(0)
     components = near.select(F.col("a").alias("node"), F.col("b").alias("component"))
     for turn in range(ROUNDS):
         open_rows = _across(_with_component(rows, components))
-        near = stored(near.unionByName(_verified(_centre_pairs(open_rows, turn), sets)), "near")
+        near = stored(near.unionByName(_verified(_centre_pairs(open_rows, turn), rows, texts)), "near")
         components = connected_components(near)
-    near = near.unionByName(_group_links(_across(_with_component(rows, components)), sets))
+    near = near.unionByName(_verified(_group_pairs(_across(_with_component(rows, components))), rows, texts))
     components = connected_components(near.unionByName(links))
     found = _with_component(profiles.select("doc", "n"), components)
     return found.select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
