@@ -33,8 +33,8 @@ LOG_RECORD_FIELDS = (
     "note",
 )
 
-_INTEGER = r"^-?[0-9]+$"
-_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"^-?[0-9]+\z"
+_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

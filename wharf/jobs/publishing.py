@@ -10,7 +10,7 @@ from wharf.functions.records import has_delimiter
 from wharf.jobs.common import loaded_log_table, read_table
 from wharf.jobs.records import LOG_RECORD_ORDER, log_record
 from wharf.session import new_run_dir
-from wharf.streaming.topics import TopicStore
+from wharf.streaming.topics import INVALID_MESSAGE, TopicStore
 
 
 def publish_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +63,9 @@ def publish_error_policy(spark: SparkSession, folder: str) -> DataFrame:
             res = store.publish(rows, f"notes_{policy}", "log_rows", 0, value="note", tid="action", as_text=True, policy=policy)
             if policy == "carry_on":
                 rejected = res.rejected
-        except PySparkException:
-            pass
+        except PySparkException as e:
+            if policy != "stop" or INVALID_MESSAGE not in str(e):
+                raise
     if rejected is None:
         rejected = rows.where(F.col("note").isNull()).count()
     out = None

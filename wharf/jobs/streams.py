@@ -54,6 +54,8 @@ ARCHIVE = 104
 PAY_HOURLY = 109
 LOG_DAILY = 101
 DEDUP_HORIZON = "7 days"
+#: The hour of a zone-free time; ``date_trunc`` would go through the session's time zone.
+EVENT_HOUR = "event_ts - make_dt_interval(0, 0, minute(event_ts), extract(SECOND FROM event_ts))"
 
 
 def bus_source(folder: str) -> BusSource:
@@ -202,7 +204,7 @@ def topic_to_daily_table(spark: SparkSession, folder: str) -> DataFrame:
     run = wh.root
     sub = Subscription("daily_loader", "app_log", start_at_latest=False)
     progress = f"{run}/progress"
-    firsts = first_deliveries(subscribe(spark, bus_source(folder), sub, progress), progress_dir(progress, sub), DEDUP_HORIZON)
+    firsts = first_deliveries(subscribe(spark, bus_source(folder), sub, progress), progress_dir(progress, sub))
     stream = firsts.select(
         "msg_id", log_record_check(F.col("value")).alias("reason"), *log_record_columns(F.col("value"))
     )
@@ -292,15 +294,15 @@ def pay_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
     valid = (
         text.isNotNull()
         & (F.size(parts) == 8)
-        & ((amount == F.lit(NULL_TOKEN)) | (amount.rlike(r"^-?[0-9]+$") & amount.try_cast("bigint").isNotNull()))
+        & ((amount == F.lit(NULL_TOKEN)) | (amount.rlike(r"^-?[0-9]+\z") & amount.try_cast("bigint").isNotNull()))
         & F.col("event_ts").isNotNull()
     )
     progress = f"{run}/progress"
     stream = (
-        first_deliveries(subscribe(spark, bus_source(folder), sub, progress), progress_dir(progress, sub), DEDUP_HORIZON)
+        first_deliveries(subscribe(spark, bus_source(folder), sub, progress), progress_dir(progress, sub))
         .select(
             "msg_id",
-            F.date_trunc("hour", F.col("event_ts")).cast("timestamp_ntz").alias("event_hour"),
+            F.expr(EVENT_HOUR).alias("event_hour"),
             "tid",
             F.when(amount != F.lit(NULL_TOKEN), amount.try_cast("bigint")).alias("amount_cents"),
             valid.alias("valid"),
@@ -344,7 +346,6 @@ def topic_relay(spark: SparkSession, folder: str) -> DataFrame:
         stream = first_deliveries(
             subscribe(spark, bus_source(folder), sub, progress).where(F.col("value").isNotNull()),
             progress_dir(progress, sub),
-            DEDUP_HORIZON,
         )
         q = store.publish_stream(
             stream,
@@ -415,7 +416,7 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def stream_windowed_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages per topic and tag in ten-minute event-time windows."""
     run = new_run_dir(spark, "windows")
-    firsts = first_deliveries(bus_source(folder).read_stream(spark), run, DEDUP_HORIZON)
+    firsts = first_deliveries(bus_source(folder).read_stream(spark), run)
     got = drain_complete(open_tag_counts(firsts), f"{run}/out", f"{run}/progress/offsets")
     return got.select(F.col("window.start").alias("window_start"), "topic", "tid", "n_messages")
 
@@ -431,7 +432,7 @@ def _record_events(spark: SparkSession, folder: str, topics: tuple[str, ...], ru
     """First deliveries on record topics with a producer time and a user key."""
     stream = bus_source(folder).read_stream(spark).where(F.col("topic").isin(*topics))
     return (
-        first_deliveries(stream.select("msg_id", "event_ts", "recv_ts", "value"), run, DEDUP_HORIZON)
+        first_deliveries(stream.select("msg_id", "event_ts", "recv_ts", "value"), run)
         .select("msg_id", "event_ts", record_user_key(F.col("value")).alias("user_key"))
         .where(F.col("event_ts").isNotNull() & F.col("user_key").isNotNull())
     )

@@ -643,13 +643,15 @@ def replay_requests(
         "ord",
     )
     last_overwrite = covered.groupBy(*PART_COLUMNS).agg(F.max("ord").alias("last_ow"))
+    same_leaf = F.expr(" AND ".join(f"routed.{c} <=> ow.{c}" for c in PART_COLUMNS))
     stored = (
         applied.select("load_batch", "ord")
         .join(routed, "load_batch")
-        .join(last_overwrite, list(PART_COLUMNS), "left")
+        .alias("routed")
+        .join(last_overwrite.alias("ow"), same_leaf, "left")
         .where(F.col("last_ow").isNull() | (F.col("ord") >= F.col("last_ow")))
     )
-    return stored.select(*rows.columns), log.drop("ord")
+    return stored.select(*[f"routed.{c}" for c in rows.columns]), log.drop("ord")
 
 
 def write_request_replay(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,10 @@ def parse_locator(text: str) -> Locator:
     def names(part: str | None) -> tuple[str, ...]:
         if part is None or part == "*":
             return ()
-        return tuple(n for n in part.split(",") if n)
+        found = tuple(part.split(","))
+        if not all(found):
+            raise ValueError(f"an empty partition name in a locator: {text!r}")
+        return found
 
     return Locator(m.group(1), m.group(2), names(m.group(3)), names(m.group(4)))
 

@@ -90,7 +90,8 @@ class BusSource:
         return self._reader(spark.read).parquet(self.path)
 
     def read_stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
-        reader = self._reader(spark.readStream)
+        # the file source would skip files a week older than the newest one, such as restored segments
+        reader = self._reader(spark.readStream).option("maxFileAge", "36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", int(max_files))
         return reader.parquet(self.path)

@@ -22,6 +22,9 @@ from pyspark.sql.types import IntegerType, StructType
 from wharf.session import list_children, make_dirs, path_exists
 from wharf.streaming.bus import ntz_literal, run_available
 
+#: Writers of one day's deduplication state in a micro-batch.
+STATE_FILES = 16
+
 
 def drain_files(
     stream: DataFrame,
@@ -59,13 +62,13 @@ def dedup_within(
     stream: DataFrame,
     key: str,
     time_col: str,
-    horizon: str,
+    horizon: str | None,
     out_dir: str,
     state_dir: str,
     checkpoint: str,
     columns: list[str],
 ) -> DataFrame:
-    """Emit a delivery unless the same key was received within ``horizon`` before.
+    """Emit a delivery unless the same key was received within ``horizon`` before, or ever before if it is None.
 
     Rows equal in (key, time) are one delivery.  Every earlier delivery counts,
     emitted or not, so a redelivery after more than ``horizon`` is emitted
@@ -95,13 +98,15 @@ def dedup_within(
             deliveries.unpersist()
             make_dirs(spark, f"{marks}/batch={batch_id}")
             return
-        since = ntz_literal(oldest) - F.expr(f"INTERVAL {horizon}")
+        recent = F.lit(True)
+        if horizon is not None:
+            recent = F.col("day") >= F.to_date(ntz_literal(oldest) - F.expr(f"INTERVAL {horizon}"))
         if list_children(spark, state_dir):
             prev = (
                 spark.read.schema(state_schema)
                 .option("basePath", state_dir)
                 .parquet(state_dir)
-                .where((F.col("batch") < batch_id) & (F.col("day") >= F.to_date(since)))
+                .where((F.col("batch") < batch_id) & recent)
                 .join(deliveries.select(key).distinct(), key, "left_semi")
                 .groupBy(key)
                 .agg(F.max("last_ts").alias("last_ts"))
@@ -112,14 +117,16 @@ def dedup_within(
         joined = deliveries.join(prev, key, "left").withColumn(
             "_before", F.coalesce(F.lag(time_col).over(w), F.col("last_ts"))
         )
-        emitted = joined.where(
-            F.col("_before").isNull() | (F.col(time_col) > F.col("_before") + F.expr(f"INTERVAL {horizon}"))
-        ).select(*columns)
+        new = F.col("_before").isNull()
+        if horizon is not None:
+            new |= F.col(time_col) > F.col("_before") + F.expr(f"INTERVAL {horizon}")
+        emitted = joined.where(new).select(*columns)
         emitted.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
         latest = deliveries.groupBy(key).agg(F.max(time_col).alias("last_ts"))
-        latest.withColumn("day", F.to_date("last_ts")).repartition("day").write.mode("overwrite").partitionBy(
-            "day"
-        ).parquet(f"{state_dir}/batch={batch_id}")
+        # a micro-batch is mostly one day: its keys are spread over several writers
+        dated = latest.withColumn("day", F.to_date("last_ts"))
+        spread = dated.repartition("day", F.pmod(F.xxhash64(key), F.lit(STATE_FILES)))
+        spread.write.mode("overwrite").partitionBy("day").parquet(f"{state_dir}/batch={batch_id}")
         deliveries.unpersist()
         make_dirs(spark, f"{marks}/batch={batch_id}")
 
@@ -130,11 +137,12 @@ def dedup_within(
     return spark.read.parquet(out_dir).select(*columns)
 
 
-def first_deliveries(stream: DataFrame, run_dir: str, horizon: str, key: str = "msg_id") -> DataFrame:
+def first_deliveries(stream: DataFrame, run_dir: str, horizon: str | None = None, key: str = "msg_id") -> DataFrame:
     """A stream of each message's first delivery, through an exact dedup stage.
 
     The bus stream is reduced by :func:`dedup_within` (the earliest delivery
-    of a message wins, repeats within ``horizon`` are dropped) into a table of
+    of a message wins, repeats are dropped, however late unless ``horizon`` limits
+    how far back they count) into a table of
     first deliveries under ``run_dir``; the returned streaming DataFrame reads
     that table, so later stateful steps see each message once.
     """

@@ -30,6 +30,8 @@ from pyspark.sql.types import BinaryType, StringType
 from wharf.session import observed_metric, path_exists, rename_path
 from wharf.streaming.bus import ENVELOPE, BusSource
 
+#: How the error of a publish that stops at an invalid message begins.
+INVALID_MESSAGE = "invalid message in publish"
 POLICIES = ("stop", "carry_on")
 _REPORT = "_report"
 
@@ -128,7 +130,7 @@ class TopicStore:
         )
         if policy == "stop":
             rows = rows.where(
-                F.when(~F.col("_valid"), F.raise_error(F.lit(f"invalid message in publish to {topic}")))
+                F.when(~F.col("_valid"), F.raise_error(F.lit(f"{INVALID_MESSAGE} to {topic}")))
                 .otherwise(F.lit(True))
             )
         else:
