@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from wharf.session import rename_path
 from wharf.streaming.bus import Subscription, group_writer, subscribe
 from wharf.streaming.sinks import dedup_within, drain_files
 from wharf.streaming.topics import TopicStore
@@ -130,7 +131,7 @@ def test_tag_filter_reaches_the_scan(spark, scratch):
     q.awaitTermination()
     plan = q._jsq.explainInternal(False)
     assert "In(tid, [keep])" in plan or "EqualTo(tid,keep)" in plan
-    assert "PartitionFilters: [isnotnull(topic" in plan
+    assert "topic=topic_a" in plan  # only the topic's own folder is scanned
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -146,3 +147,26 @@ def test_start_position_ignores_session_time_zone(spark, scratch):
         assert sorted(r.msg_id for r in got.collect()) == [2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_batch_that_appears_late_is_delivered(spark, scratch):
+    store = TopicStore(spark, f"{scratch}/topics")
+    other = TopicStore(spark, f"{scratch}/elsewhere")
+    _publish(other, spark, [1], 7, producer="slow")  # received first, visible last
+    _publish(store, spark, [2], 0)
+    sub = Subscription("late", "topic_a", start_at_latest=True)
+    assert _consume(spark, store, sub, f"{scratch}/progress", f"{scratch}/out").count() == 0
+    assert rename_path(spark, other.batch_dir("topic_a", "slow", 7), store.batch_dir("topic_a", "slow", 7))
+    got = _consume(spark, store, sub, f"{scratch}/progress", f"{scratch}/out")
+    assert [r.msg_id for r in got.collect()] == [1]
+
+
+def test_stream_is_published_by_many_tasks_once(spark, scratch):
+    store = TopicStore(spark, f"{scratch}/topics")
+    spark.range(4000).withColumn("value", F.encode(F.col("id").cast("string"), "UTF-8")).repartition(4).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("id long, value binary").parquet(f"{scratch}/in").repartition(4)
+    for attempt in range(2):  # a second checkpoint re-runs the micro-batch
+        store.publish_stream(stream, "copy", "copier", f"{scratch}/ck{attempt}", msg_id="id").awaitTermination()
+    got = store.read("copy")
+    assert got.select("msg_id").distinct().count() == got.count() == 4000
+    assert got.select(F.input_file_name()).distinct().count() == 4

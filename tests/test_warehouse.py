@@ -259,3 +259,33 @@ def test_every_row_lands_in_exactly_one_declared_leaf(spark, rows):
     wh.write(df, t)
     got = sorted((r.id, r.part_l0, r.part_l1) for r in wh.read(t, with_partitions=True).collect())
     assert got == sorted((i, *_brute_leaf(d, p)) for i, (d, p) in enumerate(rows))
+
+
+def test_partitions_declared_elsewhere_are_seen_and_kept(spark, scratch):
+    wh, t = _table(spark, scratch)
+    other = Warehouse(spark, namespace=wh.namespace, root=wh.root)
+    assert other.partition_exists(t, "p_04") and not other.partition_exists(t, "p_06")
+    wh.add_range_partition(t, "p_06", "2026-07-01")
+    other.write(_rows(spark).where("id = 5"), t)
+    assert _leaves(other, t) == [(5, "p_06", "default")] * 2
+    other.add_range_partition(t, "p_07", "2026-08-01")
+    assert wh.partition_exists(t, "p_06") and wh.partition_exists(t, "p_07")
+
+
+@pytest.mark.parametrize(
+    ("key", "bounds", "values"),
+    [("bigint", ["10000000", "20001231"], [5, 20001230]), ("string", ["h", "q"], ["abc", "m"])],
+)
+def test_range_bounds_compare_like_the_key(spark, scratch, key, bounds, values):
+    wh = Warehouse(spark, namespace="x" + scratch.rsplit("-", 1)[-1], root=scratch)
+    columns = (ColumnDef("k", key), ColumnDef("about", "struct<userId:bigint>"))
+    wh.create_table(TableSpec("ods", "r", columns, pri_type="range", pri_field="k"))
+    wh.add_range_partition("ods.r", "p_a", bounds[0])
+    wh.add_range_partition("ods.r", "p_b", bounds[1])
+    with pytest.raises(PartitionError):
+        wh.add_range_partition("ods.r", "p_c", bounds[0])
+    rows = spark.createDataFrame([(v, (1,)) for v in values], f"k {key}, about struct<userId:bigint>")
+    wh.write(rows, "ods.r")
+    got = wh.read("ods.r", with_partitions=True)
+    assert sorted((r.k, r.part_l0) for r in got.collect()) == [(values[0], "p_a"), (values[1], "p_b")]
+    assert got.schema["about"].dataType.names == ["userId"]

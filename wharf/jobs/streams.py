@@ -28,7 +28,7 @@ from wharf.jobs.common import create_declared_table, read_table
 from wharf.jobs.tables import partition_row_counts
 from wharf.plans.partitions import Partition
 from wharf.session import new_run_dir
-from wharf.sources.warehouse import ColumnDef
+from wharf.sources.warehouse import ColumnDef, Warehouse
 from wharf.streaming.bus import (
     BusSource,
     Subscription,
@@ -236,18 +236,37 @@ def archive_rows(df: DataFrame) -> DataFrame:
     return df.select("msg_id", "tid", "value", F.to_date("recv_ts").alias("recv_day"))
 
 
+def archive_once(wh: Warehouse, table: str, marks: str, deliveries: DataFrame, batch_id: int) -> None:
+    """Archive one micro-batch, also if an earlier attempt ended between its write and its mark.
+
+    Repeated deliveries are equal rows, so the rows that the same micro-batch
+    has already stored are taken off one for one.
+    """
+    rows = archive_rows(deliveries).select(F.lit(batch_id).cast("bigint").alias("fetch"), "*")
+    load_batch_once(
+        wh.spark,
+        marks,
+        batch_id,
+        rows,
+        lambda left: wh.write(left, table, overwrite=False),
+        lambda: wh.read(table).where(F.col("fetch") == batch_id).select(rows.columns),
+        key=None,
+    )
+
+
 def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every delivery of all topics into the weekly ORC archive."""
-    wh, table = create_declared_table(spark, folder, ARCHIVE, "archive")
+    wh, table = create_declared_table(
+        spark, folder, ARCHIVE, "archive", (ColumnDef("fetch", "bigint", "micro-batch that stored the delivery"),)
+    )
     run = wh.root
     stream = bus_source(folder).read_stream(spark)
-    marks = f"{run}/progress/commits"
 
     def each(df: DataFrame, batch_id: int) -> None:
-        load_batch_once(spark, marks, batch_id, archive_rows(df), lambda rows: wh.write(rows, table, overwrite=False))
+        archive_once(wh, table, f"{run}/progress/commits", df, batch_id)
 
     run_available(stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{run}/progress/offsets"))
-    return wh.read(table, with_partitions=True)
+    return wh.read(table, with_partitions=True).drop("fetch")
 
 
 # Retention cut-off of archive_retention: weeks ending on or before it go.

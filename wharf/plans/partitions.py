@@ -23,6 +23,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -122,8 +123,17 @@ class Layout:
         )
 
 
-def parse_bound(text: str) -> datetime | float | None:
-    """A range bound as a comparable value: a date or timestamp, else a number."""
+def parse_bound(text: str, key_type: str | None = None) -> datetime | Decimal | str | None:
+    """A range bound as a value that compares like the key; None if it is not one.
+
+    Text keys compare as text and numeric keys as numbers.  For other keys, and
+    for one whose type is unknown, a bound is a date or timestamp, else a number.
+    """
+    kind = (key_type or "").strip().lower()
+    if kind == "string":
+        return text
+    if kind in INTEGRAL_TYPES or kind.startswith(("decimal", "double", "float")):
+        return _number(text)
     try:
         return datetime.fromisoformat(text)
     except (TypeError, ValueError):
@@ -133,10 +143,15 @@ def parse_bound(text: str) -> datetime | float | None:
         return datetime(d.year, d.month, d.day)
     except (TypeError, ValueError):
         pass
+    return _number(text)
+
+
+def _number(text: str) -> Decimal | None:
     try:
-        return float(text)
-    except (TypeError, ValueError):
+        number = Decimal(text)
+    except (TypeError, InvalidOperation):
         return None
+    return number if number.is_finite() else None
 
 
 def _list_key(value: str, key_type: str | None) -> object:
@@ -183,12 +198,12 @@ def check_partition(
         if any(_list_key(v, key_type) in taken for v in p.values):
             return "overlap"
     if p.kind == "range":
-        bound = parse_bound(p.values[0]) if len(p.values) == 1 else None
+        bound = parse_bound(p.values[0], key_type) if len(p.values) == 1 else None
         if bound is None:
             return "bound_order"
         for q in earlier_valid:
             if q.kind == "range":
-                other = parse_bound(q.values[0])
+                other = parse_bound(q.values[0], key_type)
                 if other is not None and not (type(other) is type(bound) and bound > other):
                     return "bound_order"
     return None
@@ -244,8 +259,8 @@ def _typed_literal(value: str, key_type: str) -> Column:
 
 def spark_type(declared: str) -> str:
     """The Spark SQL type for a declared column type."""
-    t = declared.strip().lower()
-    return "timestamp_ntz" if t == "timestamp" else t
+    t = declared.strip()
+    return "timestamp_ntz" if t.lower() == "timestamp" else t
 
 
 def route(level: Level, key: Column, key_type: str) -> Column:

@@ -200,7 +200,6 @@ class Warehouse:
         self.spark = spark
         self.namespace = namespace
         self.root = root.rstrip("/") if root else None
-        self._meta: dict[str, tuple[TableSpec, Layout]] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, label: str = "run") -> Warehouse:
@@ -244,7 +243,7 @@ class Warehouse:
         cols = []
         for c in spec.columns:
             comment = f" COMMENT {sql_str(c.comment)}" if c.comment is not None else ""
-            cols.append(f"`{c.name}` {spark_type(c.type).upper()}{comment}")
+            cols.append(f"`{c.name}` {spark_type(c.type)}{comment}")
         cols += [f"`{p}` STRING" for p in PART_COLUMNS]
         using, opts = _storage(spec)
         options = ", ".join(f"{sql_str(k)} = {sql_str(v)}" for k, v in opts.items())
@@ -260,31 +259,26 @@ class Warehouse:
             f"TBLPROPERTIES ({sql_str(_SPEC_KEY)} = {sql_str(spec.to_json())}, "
             f"{sql_str(_LAYOUT_KEY)} = {sql_str(layout.to_json())})"
         )
-        self._meta[self.ident(table)] = (spec, layout)
 
     def metadata(self, table: str) -> tuple[TableSpec, Layout]:
+        """The table's definition and layout as the catalog has them now, whoever changed them."""
+        try:
+            rows = self._sql(f"SHOW TBLPROPERTIES {self.ident(table)}").collect()
+        except AnalysisException as e:
+            raise DefinitionError(f"table {table} does not exist") from e
+        props = {r["key"]: r["value"] for r in rows}
+        if _SPEC_KEY not in props:
+            raise DefinitionError(f"table {table} was not created by wharf")
+        return TableSpec.from_json(props[_SPEC_KEY]), Layout.from_json(props[_LAYOUT_KEY])
+
+    def _store_layout(self, table: str, layout: Layout, before: Layout) -> None:
+        """Replace the layout ``before``; refused if the table has another one by now."""
         key = self.ident(table)
-        if key not in self._meta:
-            try:
-                rows = self._sql(f"SHOW TBLPROPERTIES {key}").collect()
-            except AnalysisException as e:
-                raise DefinitionError(f"table {table} does not exist") from e
-            props = {r["key"]: r["value"] for r in rows}
-            if _SPEC_KEY not in props:
-                raise DefinitionError(f"table {table} was not created by wharf")
-            self._meta[key] = (
-                TableSpec.from_json(props[_SPEC_KEY]),
-                Layout.from_json(props[_LAYOUT_KEY]),
-            )
-        return self._meta[key]
-
-    def _store_layout(self, table: str, layout: Layout) -> None:
-        key = self.ident(table)
+        if self.metadata(table)[1] != before:
+            raise DefinitionError(f"the partitions of {table} were changed by another writer")
         self._sql(
             f"ALTER TABLE {key} SET TBLPROPERTIES ({sql_str(_LAYOUT_KEY)} = {sql_str(layout.to_json())})"
         )
-        spec, _ = self.metadata(table)
-        self._meta[key] = (spec, layout)
 
     def add_range_partition(self, table: str, name: str, upper_bound: str, level: int = 0) -> None:
         """Declare range ``name`` below ``upper_bound``; it must exceed every bound."""
@@ -308,7 +302,7 @@ class Warehouse:
             new_layout = add_partition(new_layout, level, p, key_type)
         if lv.has_default and key_type is not None and any(p.kind != DEFAULT for p in partitions):
             self._reroute_default(table, spec, new_layout, level)
-        self._store_layout(table, new_layout)
+        self._store_layout(table, new_layout, layout)
 
     def _declare(self, table: str, level: int, p: Partition) -> None:
         spec, layout = self.metadata(table)
@@ -317,7 +311,7 @@ class Warehouse:
         new_layout = add_partition(layout, level, p, key_type)
         if p.kind != DEFAULT and lv.has_default and key_type is not None:
             self._reroute_default(table, spec, new_layout, level)
-        self._store_layout(table, new_layout)
+        self._store_layout(table, new_layout, layout)
 
     def _reroute_default(self, table: str, spec: TableSpec, layout: Layout, level: int) -> None:
         """Move rows that a new partition now takes out of ``default``."""
@@ -345,7 +339,7 @@ class Warehouse:
                 self._sql(
                     f"ALTER TABLE {key} DROP IF EXISTS PARTITION ({self._leaf_spec(leaf)})"
                 )
-        self._store_layout(table, new_layout)
+        self._store_layout(table, new_layout, layout)
 
     def truncate_partition(self, table: str, name: str, sub_name: str | None = None) -> None:
         """Empty a primary partition, or one leaf; definitions stay."""
@@ -361,9 +355,7 @@ class Warehouse:
         self._sql(f"TRUNCATE TABLE {self.ident(table)}")
 
     def drop_table(self, table: str) -> None:
-        key = self.ident(table)
-        self._sql(f"DROP TABLE IF EXISTS {key}")
-        self._meta.pop(key, None)
+        self._sql(f"DROP TABLE IF EXISTS {self.ident(table)}")
 
     # -- metadata ----------------------------------------------------------
 
@@ -691,7 +683,10 @@ class Warehouse:
             obs, F.collect_set(F.struct(F.col("part_l0"), F.col("part_l1"))).alias("leaves")
         )
         observed.hint("rebalance", *PART_COLUMNS).write.insertInto(key, overwrite=overwrite)
-        written = {(r[0], r[1]) for r in (observed_metric(obs, "leaves") or [])}
+        leaves = observed_metric(obs, "leaves")
+        if leaves is None:  # no task reported: ask the rows themselves before any leaf counts as untouched
+            leaves = data.select(*PART_COLUMNS).distinct().collect()
+        written = {(r[0], r[1]) for r in leaves}
         if overwrite and truncate:
             pri, sub = scope if scope else (None, None)
             for leaf in self._existing_leaves(key):

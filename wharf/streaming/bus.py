@@ -6,7 +6,7 @@ and batch) or as capture files of the bus.  A subscription reads them with
 Spark's file stream source and adds, all as column expressions:
 
 * the start position: with ``start_at_latest`` the backlog present at first
-  subscription is skipped.  The cut-off is saved once beside the group's
+  subscription is skipped.  What was there is saved once beside the group's
   progress, so restarts resume and never skip again;
 * an attribute filter: ``tid`` means the tag column, any other key the
   ``attrs`` map; NULL attrs or a missing key drop the message;
@@ -35,7 +35,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from wharf.session import path_exists
+from wharf.session import make_dirs, path_exists
 
 # One delivery of a message.  topic, producer and batch come last because in
 # a topic store they are folder names rather than file columns.
@@ -89,12 +89,25 @@ class BusSource:
         """All deliveries so far, as a batch DataFrame."""
         return self._reader(spark.read).parquet(self.path)
 
-    def read_stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
+    def read_stream(self, spark: SparkSession, max_files: int | None = None, topic: str | None = None) -> DataFrame:
+        """Deliveries as they land, of one topic if given.
+
+        In a topic store only that topic's folder is read, so ``max_files``
+        counts its files alone.
+        """
         # the file source would skip files a week older than the newest one, such as restored segments
         reader = self._reader(spark.readStream).option("maxFileAge", "36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", int(max_files))
-        return reader.parquet(self.path)
+        if topic is None:
+            return reader.parquet(self.path)
+        if not self.partitioned:
+            return reader.parquet(self.path).where(F.col("topic") == topic)
+        own = f"{self.path}/topic={topic}"
+        make_dirs(spark, own)
+        inside = StructType([f for f in self.schema if f.name != "topic"])
+        rows = reader.schema(inside).option("basePath", own).parquet(own)
+        return rows.withColumn("topic", F.lit(topic)).select(self.schema.names)
 
 
 @dataclass(frozen=True)
@@ -177,6 +190,21 @@ def start_position(
     return cutoff
 
 
+def backlog(spark: SparkSession, source: BusSource, sub: Subscription, progress_root: str) -> DataFrame | None:
+    """The producer batches of a topic store that the group skips; None for no such list.
+
+    They are the batches visible at first subscription.  A batch whose publish
+    began earlier but ended later is not among them, so it is delivered.
+    """
+    if not (sub.start_at_latest and source.partitioned and sub.subscribed_ts is None):
+        return None
+    saved = f"{progress_dir(progress_root, sub)}/backlog"
+    if not path_exists(spark, f"{saved}/_SUCCESS"):
+        seen = source.read(spark).where(F.col("topic") == sub.topic).select("producer", "batch").distinct()
+        seen.write.mode("overwrite").parquet(saved)
+    return spark.read.schema("producer string, batch bigint").parquet(saved)
+
+
 def ntz_literal(value: datetime) -> Column:
     """A TIMESTAMP_NTZ literal, independent of the session time zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -190,10 +218,14 @@ def subscribe(
     Columns are the envelope plus ``attr_value``.  Start the query with
     :func:`group_writer`, which ties it to the group's checkpoint.
     """
-    df = source.read_stream(spark, max_files=sub.batch_count).where(F.col("topic") == sub.topic)
-    cutoff = start_position(spark, source, sub, progress_root)
-    if cutoff is not None:
-        df = df.where(F.col("recv_ts") > ntz_literal(cutoff))
+    df = source.read_stream(spark, max_files=sub.batch_count, topic=sub.topic)
+    skipped = backlog(spark, source, sub, progress_root)
+    if skipped is not None:
+        df = df.join(skipped, ["producer", "batch"], "left_anti").select(df.columns)
+    else:
+        cutoff = start_position(spark, source, sub, progress_root)
+        if cutoff is not None:
+            df = df.where(F.col("recv_ts") > ntz_literal(cutoff))
     return df.where(attribute_filter(sub)).withColumn("attr_value", included_attribute(sub))
 
 

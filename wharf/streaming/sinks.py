@@ -170,22 +170,24 @@ def load_batch_once(
     rows: DataFrame,
     write: Callable[[DataFrame], object],
     stored_keys: Callable[[], DataFrame] | None = None,
-    key: str = "msg_id",
+    key: str | None = "msg_id",
 ) -> bool:
     """Apply one micro-batch to a table exactly once.
 
     The batch is marked started before the write and done after it.  A batch
     already done is skipped.  A batch that started but never finished (the
     write may have committed before a crash) is re-applied without the keys
-    already stored, read from ``stored_keys``; with no ``stored_keys`` it is
-    re-applied whole.  Returns whether anything was written.
+    already stored, read from ``stored_keys``, or with no ``key`` without the
+    rows already stored, one for one; with no ``stored_keys`` it is re-applied
+    whole.  Returns whether anything was written.
     """
     done = f"{marks}/done/batch={batch_id}"
     started = f"{marks}/started/batch={batch_id}"
     if path_exists(spark, done):
         return False
     if path_exists(spark, started) and stored_keys is not None:
-        rows = rows.join(stored_keys().select(key).distinct(), key, "left_anti")
+        stored = stored_keys()
+        rows = rows.exceptAll(stored) if key is None else rows.join(stored.select(key).distinct(), key, "left_anti")
     make_dirs(spark, started)
     write(rows)
     make_dirs(spark, done)

@@ -90,9 +90,10 @@ class TopicStore:
         With ``as_text`` a non-binary value is stringified and encoded as
         UTF-8; binary values are taken as they are.  ``tid`` is a column or,
         given as a plain tag with ``lit``, one fixed tag for the batch.
-        ``files`` fixes the number of segment files of the batch; a
-        subscription's fetch bound counts files, so bounded batches (such as
-        stream micro-batches) are written as one file.
+        ``files`` fixes the number of segment files of the batch, else each
+        task writes its own.  A subscription's fetch bound counts files, so it
+        never takes more batches than that; small batches that a fetch should
+        take whole are written as one file.
         """
         if policy not in POLICIES:
             raise ValueError(f"policy must be one of {POLICIES}")
@@ -190,17 +191,19 @@ class TopicStore:
         producer: str,
         checkpoint: str,
         totals: dict | None = None,
+        trigger: dict | None = None,
         **kwargs,
     ) -> StreamingQuery:
         """Continuously publish a stream, one producer batch per micro-batch.
 
         The micro-batch id is the batch number, so a re-run micro-batch is
-        skipped as a replay.  ``totals`` (optional) accumulates the counts
-        reported by each publish.
+        skipped as a replay, and all its tasks write at once.  ``totals``
+        (optional) accumulates the counts reported by each publish.
+        ``trigger`` is what ``DataStreamWriter.trigger`` takes, such as
+        ``{"processingTime": "1 minute"}`` for a stream that keeps running; by
+        default the query stops after the input available now.
         """
 
-        kwargs.setdefault("files", 1)
-
         def each(batch_df: DataFrame, batch_id: int) -> None:
             res = self.publish(batch_df, topic, producer, batch_id, **kwargs)
             if totals is not None:
@@ -210,6 +213,6 @@ class TopicStore:
         return (
             stream.writeStream.foreachBatch(each)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
