@@ -289,3 +289,11 @@ def test_range_bounds_compare_like_the_key(spark, scratch, key, bounds, values):
     got = wh.read("ods.r", with_partitions=True)
     assert sorted((r.k, r.part_l0) for r in got.collect()) == [(values[0], "p_a"), (values[1], "p_b")]
     assert got.schema["about"].dataType.names == ["userId"]
+
+
+def test_definitions_may_speak_of_tokens(spark, scratch):
+    wh = Warehouse(spark, namespace="x" + scratch.rsplit("-", 1)[-1], root=scratch)
+    wh.create_table(TableSpec("ods", "n", (ColumnDef("n", "bigint", "token count"),)))
+    assert Warehouse(spark, namespace=wh.namespace, root=wh.root).table_info("ods.n")["col_comments"] == ["token count"]
+    with pytest.raises(DefinitionError):
+        wh.metadata("ods.missing")

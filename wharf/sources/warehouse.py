@@ -262,14 +262,16 @@ class Warehouse:
 
     def metadata(self, table: str) -> tuple[TableSpec, Layout]:
         """The table's definition and layout as the catalog has them now, whoever changed them."""
+        # SHOW TBLPROPERTIES is for display: it masks values that hold words like "token", column comments included
+        state = self.spark._jsparkSession.sessionState()
         try:
-            rows = self._sql(f"SHOW TBLPROPERTIES {self.ident(table)}").collect()
+            name = state.sqlParser().parseTableIdentifier(self.ident(table))
+            props = state.catalog().getTableMetadata(name).properties()
         except AnalysisException as e:
             raise DefinitionError(f"table {table} does not exist") from e
-        props = {r["key"]: r["value"] for r in rows}
-        if _SPEC_KEY not in props:
+        if not props.contains(_SPEC_KEY):
             raise DefinitionError(f"table {table} was not created by wharf")
-        return TableSpec.from_json(props[_SPEC_KEY]), Layout.from_json(props[_LAYOUT_KEY])
+        return TableSpec.from_json(props.apply(_SPEC_KEY)), Layout.from_json(props.apply(_LAYOUT_KEY))
 
     def _store_layout(self, table: str, layout: Layout, before: Layout) -> None:
         """Replace the layout ``before``; refused if the table has another one by now."""
