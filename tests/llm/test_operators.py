@@ -103,6 +103,24 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert {r.query_id for r in found} == {0, 60, 100, 200}
 
 
+def test_neighbours_are_distinct_and_found_where_few_edges_are_kept(spark):
+    rng = np.random.default_rng(5)
+    plane = rng.normal(size=(1500, 2))
+    groups = np.repeat(rng.normal(size=(15, 8)) * 10, 100, axis=0) + rng.normal(size=(1500, 8)) * 0.01
+    for vectors in (plane.astype(np.float32), groups.astype(np.float32)):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+        found = {}
+        for row in nearest(table.where("vec_id % 30 = 0"), table).collect():
+            found.setdefault(row.query_id, []).append(row.vec_id)
+        hits, exact = 0, vectors.astype(float)
+        for query, near in found.items():
+            gap = ((exact - exact[query]) ** 2).sum(axis=1)
+            gap[query] = np.inf
+            assert len(near) == len(set(near)) == 10
+            hits += len(set(near) & set(np.argsort(gap)[:10].tolist()))
+        assert len(found) == 50 and hits >= 0.98 * 500
+
+
 def test_languages_and_toxicity_learn_from_labels(spark, data_root, odd):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     judged = language_id.document_languages(spark, f"{data_root}/sf0.01").where("held_out").join(docs, "doc_id")

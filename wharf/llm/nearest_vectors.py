@@ -83,11 +83,12 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, *, id_col: str
         for start in range(0, len(block), 256):
             part = block.iloc[start : start + 256]
             wanted = _packed(part, "vector")
-            near = graph.search(wanted, SEARCH_BEAM)[0][:, : 2 * k + 2]
+            near, gap = (x[:, : 2 * k + 2] for x in graph.search(wanted, SEARCH_BEAM))
             exact = np.sqrt(((data[near].astype(np.float64) - wanted[:, None].astype(np.float64)) ** 2).sum(axis=2))
             query = np.broadcast_to(part["query_id"].to_numpy()[:, None, None], (*near.shape, ids.shape[1]))
             score = np.broadcast_to(exact[:, :, None], query.shape)
-            rows = pd.DataFrame({"query_id": query.ravel(), "id": ids[near].ravel(), "score": score.ravel()})
+            own = np.where(np.isfinite(gap)[:, :, None], ids[near], -1)
+            rows = pd.DataFrame({"query_id": query.ravel(), "id": own.ravel(), "score": score.ravel()})
             rows = rows[(rows["id"] >= 0) & (rows["id"] != rows["query_id"])].sort_values(["query_id", "score", "id"])
             found.append(rows.groupby("query_id").head(k))
         return pd.concat(found)

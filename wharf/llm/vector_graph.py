@@ -17,22 +17,36 @@ DEGREE, BEAM, SLACK = 32, 64, 1.2
 BLOCK = 256
 
 
+def repeats(rows: np.ndarray) -> np.ndarray:
+    """Which places hold a value that an earlier place of the same row holds."""
+    order = np.argsort(rows, axis=1, kind="stable")
+    ordered = np.take_along_axis(rows, order, axis=1)
+    found = np.zeros(rows.shape, bool)
+    np.put_along_axis(found, order[:, 1:], ordered[:, 1:] == ordered[:, :-1], axis=1)
+    return found
+
+
 @dataclass
 class VectorGraph:
+    """Unused edges of a vector repeat another of its edges."""
+
     vectors: np.ndarray
     links: np.ndarray
 
     def search(self, queries: np.ndarray, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
-        """The ``beam`` nearest vectors found for each query and their squared distances, nearest first."""
+        """The ``beam`` nearest vectors found for each query and their squared distances, nearest first.
+
+        Where fewer are within reach, the last places are at infinite distance and hold repeats.
+        """
         n, rows = len(self.vectors), np.arange(len(queries))[:, None]
-        norms = (self.vectors**2).sum(axis=1)
         beam = min(beam, n)
         found = np.tile(np.linspace(0, n - 1, beam if n <= 4 * beam else 16).astype(np.int64), (len(queries), 1))
         seen = np.zeros((len(queries), n), bool)
         seen[rows, found] = True
 
         def distance(to: np.ndarray) -> np.ndarray:
-            return norms[to] - 2 * np.einsum("qd,qkd->qk", queries, self.vectors[to])
+            apart = self.vectors[to] - queries[:, None]
+            return np.einsum("qkd,qkd->qk", apart, apart)
 
         gap = distance(found)
         spread = np.zeros(found.shape, bool)
@@ -40,12 +54,12 @@ class VectorGraph:
             order = np.argsort(gap, axis=1, kind="stable")[:, :beam]
             found, gap, spread = found[rows, order], gap[rows, order], spread[rows, order]
             if spread.all():
-                return found, gap + (queries**2).sum(axis=1)[:, None]
+                return found, gap
             nearest = np.argmax(~spread, axis=1)[:, None]
             spread[rows, nearest] = True
             to = self.links[found[rows, nearest][:, 0]]
             new = distance(to)
-            new[seen[rows, to]] = np.inf
+            new[seen[rows, to] | repeats(to)] = np.inf
             seen[rows, to] = True
             found, gap = np.concatenate([found, to], axis=1), np.concatenate([gap, new], axis=1)
             spread = np.concatenate([spread, np.isinf(new)], axis=1)
@@ -53,8 +67,8 @@ class VectorGraph:
     def prune(self, points: np.ndarray, near: np.ndarray) -> None:
         """Links ``points`` to a diverse choice of the candidates ``near`` (nearest first matters not)."""
         rows = np.arange(len(points))
-        origin, others = self.vectors[points], self.vectors[near]
-        gap = ((others - origin[:, None]) ** 2).sum(axis=2)
+        others = self.vectors[near] - self.vectors[points][:, None]
+        gap = (others**2).sum(axis=2)
         gap[near == points[:, None]] = np.inf
         between = np.einsum("qkd,qjd->qkj", others, others)
         norms = np.einsum("qkk->qk", between)
@@ -77,9 +91,10 @@ def build(vectors: np.ndarray, passes: int = 2, seed: int = 11) -> VectorGraph:
         order = rng.permutation(n)
         for start in range(0, n, BLOCK):
             points = order[start : start + BLOCK]
-            graph.prune(points, graph.search(vectors[points])[0])
+            # a vector's edges so far stay candidates: the first ones lead anywhere and join groups that lie far apart
+            graph.prune(points, np.concatenate([graph.search(vectors[points])[0], graph.links[points]], axis=1))
         # edges run both ways: offer each vector those that point at it, as far as there is room
-        source, target = np.repeat(np.arange(n), graph.links.shape[1]), graph.links.ravel()
+        source, target = np.divmod(np.unique(np.arange(n)[:, None] * n + graph.links), n)
         source, target = source[(by := rng.permutation(len(target)))], target[by]
         by = np.argsort(target, kind="stable")
         source, target = source[by], target[by]
