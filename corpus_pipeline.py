@@ -16,8 +16,14 @@ from wharf.llm.stored import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose language cannot be told: NULL texts and texts without a letter."""
-    judged = language_id.predict_language(docs, language_id.fit_language_model(docs))
+    """Drops documents whose language cannot be told: NULL texts and texts without a letter.
+
+    Without a document of known language there is nothing to learn from, and all texts with a letter stay.
+    """
+    network = language_id.fit_language_model(docs.where(F.col("lang") != language_id.UNDETERMINED))
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language_id.predict_language(docs, network)
     return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 
 

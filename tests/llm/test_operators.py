@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import tokenizers
 
+import corpus_pipeline
 from wharf.llm import byte_bpe, decontamination, language_id, licenses, ngram_join, pii, token_counts, toxicity, warc
 from wharf.llm.nearest_vectors import nearest
 
@@ -135,6 +136,13 @@ def test_languages_and_toxicity_learn_from_labels(spark, data_root, odd):
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(odd, model).collect())
 
 
+def test_texts_stay_without_known_languages(spark):
+    texts = ["Plain text.", "Ελληνικά", None, "", "12 %"]
+    for lang in (None, language_id.UNDETERMINED):
+        docs = spark.createDataFrame([(i, t, lang) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+        assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1}
+
+
 def test_licence_notices_by_family(spark):
     lines = ["Nothing to see here.", "Released under the MIT License.", "Some text.\nLicensed under CC BY-NC 4.0.", None, ""]
     docs = spark.createDataFrame([*enumerate(lines), *((i, f"plain words number {i}") for i in range(10, 60))], "doc_id long, text string")
