@@ -13,7 +13,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from wharf.jobs import bus_reports, catalog, loads, publishing, records, streams, tables
+from wharf.jobs import bus_reports, catalog, loads, payments, publishing, records, reports, streams, tables, upkeep
 
 RAW_TABLES = [
     "bus_messages", "log_rows", "raw_lines", "pb_records", "write_requests",
@@ -91,6 +91,11 @@ PAIRS = {
     "stream_dedup": (streams.stream_dedup, streams.STREAM_DEDUP_SQL),
     "stream_windowed_tag_counts": (streams.stream_windowed_tag_counts, streams.STREAM_WINDOWED_TAG_COUNTS_SQL),
     "stream_sessions": (streams.stream_sessions, streams.STREAM_SESSIONS_SQL),
+    "user_erasure": (upkeep.user_erasure, upkeep.USER_ERASURE_SQL),
+    "payment_recovery": (payments.payment_recovery, payments.PAYMENT_RECOVERY_SQL),
+    "payment_outlier_alerts": (payments.payment_outlier_alerts, payments.PAYMENT_OUTLIER_ALERTS_SQL),
+    "active_user_report": (reports.active_user_report, reports.ACTIVE_USER_REPORT_SQL),
+    "log_source_reconciliation": (reports.log_source_reconciliation, reports.LOG_SOURCE_RECONCILIATION_SQL),
     "stream_first_seen_user": (streams.stream_first_seen_user, streams.STREAM_FIRST_SEEN_USER_SQL),
 }
 
@@ -228,3 +233,74 @@ def test_replay_log_agrees_with_request_validation(spark, data_root, sample):
     for rid, st in applied.items():
         failed = status[rid] in ("unknown_partition", "outside_target")
         assert (st == "failed") == failed, (rid, st, status[rid])
+
+
+def test_published_batches_are_full_and_numbered(spark, folder):
+    rows = publishing.publish_batches(spark, folder)
+    records = Counter((r.tid, r.value) for r in rows.collect())
+    assert records == Counter(_duck(folder).execute(publishing.PUBLISHED_RECORDS_SQL).fetchall())
+    sizes = sorted((r["batch"], r["count"]) for r in rows.groupBy("batch").count().collect())
+    assert [batch for batch, _ in sizes] == list(range(len(sizes)))
+    assert len(sizes) <= 1 + sum(records.values()) / 2000 and all(size <= 10_000 for _, size in sizes)
+
+
+def test_compaction_leaves_few_files_and_all_rows(spark, folder):
+    leaves = upkeep.leaf_compaction(spark, folder).collect()
+    counts = Counter((r.part_l0, r.part_l1, r.n_rows, r.n_ids) for r in leaves)
+    assert counts == Counter(_duck(folder).execute(upkeep.LEAF_ROWS_SQL).fetchall())
+    appends = dict(
+        ((a, b), n)
+        for a, b, n in _duck(folder)
+        .execute(f"SELECT part_l0, part_l1, count(DISTINCT row_id % 10) FROM ({tables.ROUTED_LOG_SQL}) GROUP BY ALL")
+        .fetchall()
+    )
+    for r in leaves:
+        assert r.files_before >= appends.get((r.part_l0, r.part_l1), 0)
+        assert r.files_after == (1 if r.n_rows else 0) and (r.size_bytes > 0) == (r.n_rows > 0)
+
+
+def test_file_counts_per_leaf(spark, folder):
+    leaves = upkeep.leaf_file_stats(spark, folder).collect()
+    assert len(leaves) == 16
+    assert all((r.n_files > 0) == (r.size_bytes > 0) == (r.n_rows > 0) and r.n_files <= r.n_rows for r in leaves)
+
+
+def test_latest_device_readings(spark, folder):
+    """Against a decoder that reads the payloads byte by byte."""
+
+    def number(data: bytes, at: int) -> tuple[int, int]:
+        value = 0
+        for i in range(9):
+            value |= (data[at + i] & 127) << 7 * i
+            if data[at + i] < 128:
+                return value, at + i + 1
+        raise ValueError
+
+    def reading(data: bytes | None) -> tuple | None:
+        try:
+            fields, at = [], 0
+            for tag in (8, 16, 24):
+                assert data[at] == tag
+                value, at = number(data, at + 1)
+                fields.append(value)
+            assert data[at] == 37 and len(data) >= at + 5
+            fields.append(int.from_bytes(data[at + 1 : at + 5], "little", signed=True))
+            if at + 5 < len(data):
+                assert data[at + 5] == 42
+                length, at = number(data, at + 6)
+                assert len(data) == at + length
+            return tuple(fields)
+        except (AssertionError, IndexError, TypeError, ValueError):
+            return None
+
+    values = _duck(folder).execute(
+        "SELECT value FROM (SELECT DISTINCT ON (record_id) * FROM pb_records) UNION ALL SELECT value FROM ("
+        "SELECT value, row_number() OVER (PARTITION BY msg_id ORDER BY recv_ts) AS rn FROM bus_messages "
+        "WHERE topic = 'device_beacon') WHERE rn = 1"
+    )
+    found: dict = {}
+    for (value,) in values.fetchall():
+        if (r := reading(value)) is not None:
+            found.setdefault(r[0], []).append(r[1:])
+    want = {(device, *max(seen), len(seen)) for device, seen in found.items()}
+    assert {tuple(r) for r in reports.device_latest_state(spark, folder).collect()} == want

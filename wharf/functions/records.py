@@ -88,12 +88,18 @@ def strip_one_cr(value: Column | str) -> Column:
     ).otherwise(v)
 
 
-def log_record_check(value: Column | str) -> Column:
+def decimal_integer(text: Column, as_type: str = "bigint") -> Column:
+    """An integer written in plain decimal with an optional minus, if it fits the type; NULL for other texts."""
+    return F.when(text.rlike(_INTEGER), text.try_cast(as_type))
+
+
+def log_record_check(value: Column | str, duration: str = "int") -> Column:
     """First failed check of an application log record given as bytes.
 
     Returns one of ``null``, ``empty``, ``utf8``, ``arity``, ``date``,
     ``number`` or ``ok``.  Fields 3, 4 and 7 must be decimal integers (an
-    optional minus, digits only, nothing trimmed) that fit their column, and
+    optional minus, digits only, nothing trimmed) that fit their column
+    (``duration`` is the type of field 7), and
     field 6 such an integer or ``\\N``; field 1 must be a real day written
     ``YYYY-MM-DD``.
     """
@@ -111,7 +117,7 @@ def log_record_check(value: Column | str) -> Column:
         & f(4).rlike(_INTEGER)
         & f(4).try_cast("bigint").isNotNull()
         & f(7).rlike(_INTEGER)
-        & f(7).try_cast("int").isNotNull()
+        & f(7).try_cast(duration).isNotNull()
         & (
             (f(6) == F.lit(NULL_TOKEN))
             | (f(6).rlike(_INTEGER) & f(6).try_cast("bigint").isNotNull())

@@ -7,6 +7,9 @@
   day-and-platform log table, statistics, and load-request replay.
 * :mod:`~wharf.jobs.records`: record encoding and pre-load audits.
 * :mod:`~wharf.jobs.bus_reports`: delivery, payload and lateness reports.
+* :mod:`~wharf.jobs.upkeep`: erasing users and compacting leaves.
+* :mod:`~wharf.jobs.payments` and :mod:`~wharf.jobs.reports`: recovered and
+  unusual payments, active users, device states, and routes compared.
 * :mod:`~wharf.jobs.publishing` and :mod:`~wharf.jobs.streams`: topics,
   subscriptions, relays and stream state.
 """

@@ -104,3 +104,26 @@ TABLE_TO_TOPIC_EXPORT_SQL = (
     "WHERE CAST(ds AS DATE) >= DATE '2026-04-01' AND CAST(ds AS DATE) < DATE '2026-05-01' "
     "AND (note IS NULL OR NOT contains(note, chr(1))) AND (platform IS NULL OR NOT contains(platform, chr(1)))"
 )
+
+
+def publish_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all log rows as delimited records in numbered batches, and once more, which adds nothing.
+
+    The rejected count is in the result of each publish.
+    """
+    store = TopicStore(spark, f"{new_run_dir(spark, 'pubbatches')}/topics")
+    rows = read_table(spark, folder, "log_rows")
+    record = F.when(~has_delimiter(["platform", "action", "note"]), log_record(rows, strict=False))
+    for _ in range(2):
+        store.publish_batches(rows, "log_records", "log_rows", value=record, tid="action", as_text=True)
+    return store.read_text("log_records").select("batch", "tid", F.col("text").alias("value"))
+
+
+# Without the batch, which depends on the order that Spark reads the rows in.
+PUBLISHED_RECORDS_SQL = (
+    "SELECT action AS tid, concat_ws(chr(1), coalesce(strftime(ds, '%Y-%m-%d'), '\\N'), coalesce(platform, '\\N'), "
+    "CAST(app_id AS VARCHAR), CAST(user_key AS VARCHAR), action, coalesce(CAST(amount_cents AS VARCHAR), '\\N'), "
+    "CAST(duration_ms AS VARCHAR), coalesce(note, '\\N')) AS value FROM log_rows "
+    "WHERE (note IS NULL OR NOT contains(note, chr(1))) AND (platform IS NULL OR NOT contains(platform, chr(1))) "
+    "AND NOT contains(action, chr(1))"
+)

@@ -362,10 +362,8 @@ def topic_relay(spark: SparkSession, folder: str) -> DataFrame:
     store = TopicStore(spark, f"{run}/topics")
     progress = f"{run}/progress"
     for _ in range(2):
-        stream = first_deliveries(
-            subscribe(spark, bus_source(folder), sub, progress).where(F.col("value").isNotNull()),
-            progress_dir(progress, sub),
-        )
+        # a NULL payload is an earliest delivery too; the publish then rejects it
+        stream = first_deliveries(subscribe(spark, bus_source(folder), sub, progress), progress_dir(progress, sub))
         q = store.publish_stream(
             stream,
             RELAY_TOPIC,
@@ -597,9 +595,9 @@ PAY_HOURLY_LOAD_SQL = (
 
 TOPIC_RELAY_SQL = (
     "SELECT msg_id, tid, value FROM (SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY recv_ts) AS rn "
-    "FROM bus_messages WHERE topic = 'pay_events' AND tid IN ('pay_ok', 'pay_fail') AND value IS NOT NULL "
+    "FROM bus_messages WHERE topic = 'pay_events' AND tid IN ('pay_ok', 'pay_fail') "
     "AND recv_ts > (SELECT subscribed_ts FROM subscriptions WHERE group_name = 'pay_watch' "
-    "AND topic = 'pay_events')) WHERE rn = 1"
+    "AND topic = 'pay_events')) WHERE rn = 1 AND value IS NOT NULL"
 )
 
 STREAM_PUBLISH_TEXT_SQL = (

@@ -9,6 +9,8 @@ over the raw input tables, for DuckDB.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,6 +57,17 @@ def _routed(wh: Warehouse, table: str, df: DataFrame) -> DataFrame:
     return df.select(*df.columns, *wh.routes(table, df))
 
 
+def _assert_refused(write: Callable[[], object], reason: str) -> None:
+    """Run a write that must fail for ``reason``; any other error is passed on."""
+    try:
+        write()
+    except PySparkException as e:
+        if reason not in str(e):
+            raise
+    else:
+        raise AssertionError(f"a write was accepted that should fail: {reason}")
+
+
 # ------------------------------------------------------------------ reads --
 
 
@@ -166,12 +179,9 @@ def write_partition(spark: SparkSession, folder: str) -> DataFrame:
     rows = _routed(wh, table, _log_rows(spark, folder))
     in_leaf = (F.col("part_l0") == TARGET_LEAF[0]) & (F.col("part_l1") == TARGET_LEAF[1])
     wh.write(rows.where(in_leaf & F.col("amount_cents").isNotNull()), table, *TARGET_LEAF)
-    try:
-        wh.write(rows.where(F.col("part_l0") == "p_202605"), table, *TARGET_LEAF)
-    except PySparkException:
-        pass
-    else:
-        raise AssertionError("a write with rows outside the target partition was accepted")
+    outside = rows.where(F.col("part_l0") == "p_202605")
+    if not outside.isEmpty():
+        _assert_refused(lambda: wh.write(outside, table, *TARGET_LEAF), "row belongs to partition")
     return wh.read(table, with_partitions=True).select(
         "row_id", "ds", "platform", "amount_cents", "part_l0", "part_l1"
     )
@@ -209,12 +219,9 @@ def write_string_rows(spark: SparkSession, folder: str) -> DataFrame:
     rows = _log_rows(spark, folder)
     lists = rows.select(F.array(*[F.col(c).cast("string") for c in LOG_COLUMNS]).alias("fields"))
     wh.write_strings(lists, table, overwrite=True)
-    try:
-        wh.write_strings(lists.select(F.slice("fields", 1, 9).alias("fields")), table, overwrite=True)
-    except PySparkException:
-        pass
-    else:
-        raise AssertionError("a list of the wrong length was written")
+    if not lists.isEmpty():
+        short = lists.select(F.slice("fields", 1, 9).alias("fields"))
+        _assert_refused(lambda: wh.write_strings(short, table, overwrite=True), "a list must have")
     return wh.read(table)
 
 
@@ -315,14 +322,10 @@ def default_partition(spark: SparkSession, folder: str) -> DataFrame:
     wh.add_list_partition(table, "sp_web", ["web"])
     wh.add_list_partition(table, "sp_mini", ["mini"])
     rows = _log_rows(spark, folder)
-    try:
-        wh.write(rows, table)
-    except PySparkException:
-        pass
-    else:
-        raise AssertionError("rows matching no partition were loaded")
-    if wh.row_count(table) != 0:
-        raise AssertionError("the failed load left rows behind")
+    if not rows.where(wh.routes(table, rows)[0].isNull()).isEmpty():
+        _assert_refused(lambda: wh.write(rows, table), "no partition of level")
+        if wh.row_count(table) != 0:
+            raise AssertionError("the failed load left rows behind")
     wh.add_default_partition(table)
     wh.write(rows, table)
     try:

@@ -53,6 +53,8 @@ from wharf.plans.partitions import (
 from wharf.session import new_run_dir, observed_metric
 
 FORMATS = ("parquet", "orc", "text")
+#: Size of the files that compaction makes.
+FILE_BYTES = 64 << 20
 _SPEC_KEY = "wharf.spec"
 _LAYOUT_KEY = "wharf.layout"
 
@@ -440,6 +442,15 @@ class Warehouse:
 
         return files.select(part(0).alias("part_l0"), part(1).alias("part_l1"), F.col("length"))
 
+    def leaf_files(self, table: str) -> DataFrame:
+        """Data files and their bytes per declared leaf: ``n_files`` and ``size_bytes``, 0 for an empty one."""
+        files = self.stored_files(table).groupBy(*PART_COLUMNS).agg(F.count("*").alias("n_files"), F.sum("length").alias("size_bytes"))
+        files = files.select(*[F.when(F.col(p) != NO_LEVEL, F.col(p)).alias(p) for p in PART_COLUMNS], "n_files", "size_bytes")
+        leaves, known = self.declared_leaves(table).alias("leaf"), files.alias("file")
+        same = [F.col(f"leaf.{p}").eqNullSafe(F.col(f"file.{p}")) for p in PART_COLUMNS]
+        counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_files", "size_bytes")]
+        return leaves.join(known, same, "left").select("leaf.*", *counts)
+
     def leaf_sizes(self, table: str) -> DataFrame:
         """Stored bytes per declared leaf (0 for a leaf without files)."""
         sizes = self.stored_files(table).groupBy("part_l0", "part_l1").agg(
@@ -697,6 +708,55 @@ class Warehouse:
                     self._truncate_leaf(key, leaf)
         return written
 
+    # -- upkeep ------------------------------------------------------------
+
+    def delete_rows(self, table: str, keys: DataFrame, on: str) -> set[tuple[str, str]]:
+        """Delete the rows whose column ``on`` is among ``keys``; returns the leaves rewritten or emptied.
+
+        Only leaves that hold such rows are written anew, so all other files
+        stay as they are.  Rows with NULL in ``on`` stay.  If the job fails the
+        old rows are still there, and running it again deletes what is left.
+        """
+        self.metadata(table)
+        key = self.ident(table)
+        rows, keys = self.spark.table(key), keys.select(on).distinct()
+        touched = {tuple(r) for r in rows.join(keys, on, "left_semi").select(*PART_COLUMNS).distinct().collect()}
+        if not touched:
+            return touched
+        inside = F.struct(*PART_COLUMNS).isin([F.struct(F.lit(a), F.lit(b)) for a, b in sorted(touched)])
+        # the partition columns alone prune folders; the pair then picks the leaves
+        primary, sub = (sorted({leaf[i] for leaf in touched}) for i in (0, 1))
+        kept = rows.where(F.col(PART_COLUMNS[0]).isin(primary) & F.col(PART_COLUMNS[1]).isin(sub) & inside)
+        kept = kept.join(keys, on, "left_anti").select(rows.columns)
+        written = self._insert(key, kept, overwrite=True, scope=None, truncate=False)
+        for leaf in touched - written:
+            self._truncate_leaf(key, leaf)
+        return touched
+
+    def compact(self, table: str, file_bytes: int = FILE_BYTES) -> set[tuple[str, str]]:
+        """Rewrite leaves of many small files into files of about ``file_bytes``; returns those leaves.
+
+        A leaf may keep one file and another one for every ``file_bytes`` it
+        holds.  Leaves within that bound are left alone.  If the job fails the
+        old files are still there.
+        """
+        self.metadata(table)
+        key = self.ident(table)
+        done: set[tuple[str, str]] = set()
+        while True:
+            files = self.stored_files(table).groupBy(*PART_COLUMNS).agg(F.count("*").alias("n"), F.sum("length").alias("size"))
+            allowed = (1 + F.floor(F.col("size") / file_bytes)).cast("int")
+            worn = {(r[0], r[1]): r[2] for r in files.where(F.col("n") > allowed).select(*PART_COLUMNS, allowed).collect()}
+            if not worn:
+                return done
+            # rewritten rows can take less room than before, so the next turn may find a leaf that needs still fewer files
+            targets = self.spark.createDataFrame([(*leaf, n) for leaf, n in worn.items()], "part_l0 string, part_l1 string, _files int")
+            rows = self.spark.table(key)
+            dealt = rows.withColumn("_row", F.monotonically_increasing_id()).join(F.broadcast(targets), list(PART_COLUMNS))
+            dealt = dealt.repartition(*PART_COLUMNS, F.col("_row") % F.col("_files"))
+            dealt.select(rows.columns).write.insertInto(key, overwrite=True)
+            done |= set(worn)
+
     # -- leaves on disk ----------------------------------------------------
 
     def _existing_leaves(self, key: str) -> list[tuple[str, str]]:

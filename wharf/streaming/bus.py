@@ -110,15 +110,21 @@ class BusSource:
         return rows.withColumn("topic", F.lit(topic)).select(self.schema.names)
 
 
+#: Producer batches that a subscription takes per fetch unless told otherwise.
+DEFAULT_BATCHES = 5
+
+
 @dataclass(frozen=True)
 class Subscription:
+    """A consumer group on a topic; ``batch_count`` None lifts the bound on a fetch."""
+
     group: str
     topic: str
     start_at_latest: bool = True
     filter_key: str | None = None
     filter_values: tuple[str, ...] = ()
     include_key: str | None = None
-    batch_count: int | None = None
+    batch_count: int | None = DEFAULT_BATCHES
     subscribed_ts: datetime | None = None
 
     @staticmethod

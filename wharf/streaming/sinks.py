@@ -160,7 +160,8 @@ def first_deliveries(stream: DataFrame, run_dir: str, horizon: str | None = None
     )
     schema = StructType(list(stream.schema.fields)).add("batch", IntegerType())
     make_dirs(spark, f"{run_dir}/first")
-    return spark.readStream.schema(schema).parquet(f"{run_dir}/first").drop("batch")
+    # after a long stop the file source would skip first deliveries a week older than the newest ones
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(f"{run_dir}/first").drop("batch")
 
 
 def load_batch_once(
