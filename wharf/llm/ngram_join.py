@@ -39,6 +39,8 @@ PERCENT = 80
 TABLE_BITS, BLOCK_BITS = 22, 16
 #: Rounds in which documents are compared with centres only, and groups that a component is cut into per so many members.
 ROUNDS, MEMBERS = 2, 32
+#: 64-bit words of a document's bitmap.
+BITMAP = 8
 #: Document ids up to this many (about 20 MB) are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -73,28 +75,30 @@ def shingle_frequencies(docs: DataFrame, *, text_col: str = "text") -> np.ndarra
 
 
 def _profiles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """Per document: the size and a digest of its shingle set, and the rarest shingles that any linked set must touch."""
+    """Per document: the size, a digest and a bitmap of its shingle set, and the rarest shingles that any linked set must touch."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
         for batch in batches:
-            sizes, digests, rare = [], [], []
+            sizes, digests, rare, bits = [], [], [], []
             for found in shingle_sets(batch.column(1)):
                 n = len(found)
                 sizes.append(n)
                 digests.append(int((found * (found | np.uint64(1))).sum(dtype=np.uint64) ^ np.uint64(n)) - (1 << 63))
+                flips = np.bincount((found >> np.uint64(40)).astype(np.int64) % (64 * BITMAP), minlength=64 * BITMAP)
+                bits.append(np.packbits((flips & 1).astype(np.uint8)).view(np.int64))
                 keep = n - -(-n * PERCENT // 100) + 1 if n else 0
                 if keep < n:
                     order = table[(found & np.uint64(len(table) - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(56)
                     found = found[np.argpartition(order | (found >> np.uint64(8)), keep - 1)[:keep]]
                 rare.append(found.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
-                ["doc", "n", "digest", "rare"],
+                [batch.column(0), *(pa.array(c, pa.int64()) for c in (sizes, digests)), *(pa.array(c, pa.list_(pa.int64())) for c in (rare, bits))],
+                ["doc", "n", "digest", "rare", "bits"],
             )
 
-    return docs.mapInArrow(profile, "doc long, n long, digest long, rare array<long>")
+    return docs.mapInArrow(profile, "doc long, n long, digest long, rare array<long>, bits array<long>")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -165,21 +169,32 @@ def _across(rows: DataFrame) -> DataFrame:
     return rows.join(several.where("low != high").select("shingle"), "shingle", "left_semi")
 
 
-def _group_pairs(rows: DataFrame) -> DataFrame:
+def _may_be_alike(bits_a: Column, n_a: Column, bits_b: Column, n_b: Column) -> Column:
+    """Whether two sets can be linked, by the bits in which their bitmaps differ."""
+    differ = sum((F.bit_count(bits_a[i].bitwiseXOR(bits_b[i])) for i in range(1, BITMAP)), F.bit_count(bits_a[0].bitwiseXOR(bits_b[0])))
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * (n_a + n_b)
+
+
+def _group_pairs(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Pairs of documents in different components that the token-group matrix cannot rule out."""
+    rows = rows.join(bitmaps.dropDuplicates(["doc"]), "doc")
     sizes = rows.select("doc", "component").distinct().groupBy("component").agg(F.count("*").alias("members"))
     share = F.pmod(F.xxhash64("doc"), F.ceil(F.col("members") / MEMBERS))
     rows = stored(rows.join(sizes, "component").withColumn("group", F.struct("component", share.alias("part"))), "groups")
     order = F.struct("members", "component")
     extent = rows.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    matrix = rows.groupBy("shingle", "group").agg(F.min(order).alias("order"))
-    queries = rows.select("shingle", F.col("doc").alias("query"), "n", order.alias("own"))
-    overlap = queries.join(matrix, "shingle").where(F.col("own") < F.col("order")).groupBy("query", "n", "group").count()
+    single = F.first(F.when(F.col("members") == 1, F.struct("bits", "n"))).alias("single")
+    matrix = rows.groupBy("shingle", "group").agg(F.min(order).alias("order"), single)
+    queries = rows.select("shingle", F.col("doc").alias("query"), "n", "bits", order.alias("own"))
+    possible = F.col("single").isNull() | _may_be_alike(F.col("bits"), F.col("n"), F.col("single.bits"), F.col("single.n"))
+    met = queries.join(matrix, "shingle").where((F.col("own") < F.col("order")) & possible)
+    overlap = met.groupBy("query", "n", "bits", "group").count()
     bound = F.least(_least_common(F.col("n"), F.col("least")), _least_common(F.col("n"), F.col("most")))
     opened = overlap.join(extent, "group").where(F.col("count") >= bound)
     opened = opened.where((100 * F.col("most") >= PERCENT * F.col("n")) & (100 * F.col("n") >= PERCENT * F.col("least")))
-    members = rows.select("group", "doc").distinct()
-    return opened.join(members, "group").select(F.col("query").alias("a"), F.col("doc").alias("b"))
+    members = rows.dropDuplicates(["group", "doc"]).select("group", "doc", F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
+    possible = _may_be_alike(F.col("bits"), F.col("n"), F.col("bits_b"), F.col("n_b"))
+    return opened.join(members, "group").where(possible).select(F.col("query").alias("a"), F.col("doc").alias("b"))
 
 
 def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,7 +223,7 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         open_rows = _across(_with_component(rows, components))
         near = stored(near.unionByName(_verified(_centre_pairs(open_rows, turn), rows, texts)), "near")
         components = connected_components(near)
-    near = near.unionByName(_verified(_group_pairs(_across(_with_component(rows, components))), rows, texts))
+    near = near.unionByName(_verified(_group_pairs(_across(_with_component(rows, components)), profiles.select("doc", "bits")), rows, texts))
     components = connected_components(near.unionByName(links))
     found = _with_component(profiles.select("doc", "n"), components)
     return found.select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
