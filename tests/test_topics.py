@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from wharf.session import rename_path
-from wharf.streaming.bus import Subscription, group_writer, subscribe
+from wharf.streaming.bus import Subscription, group_writer, subscribe, subscribe_all
 from wharf.streaming.sinks import dedup_within, drain_files
 from wharf.streaming.topics import TopicStore
 
@@ -170,3 +170,23 @@ def test_stream_is_published_by_many_tasks_once(spark, scratch):
     got = store.read("copy")
     assert got.select("msg_id").distinct().count() == got.count() == 4000
     assert got.select(F.input_file_name()).distinct().count() == 4
+
+
+def test_one_reader_serves_several_groups(spark, scratch):
+    """Each group keeps its start, filter and attribute, also when the reader goes on after a stop."""
+    store = TopicStore(spark, f"{scratch}/topics")
+    _publish(store, spark, [1, 2], 0)
+    subs = {
+        7: Subscription("all", "topic_a", start_at_latest=False),
+        8: Subscription("new", "topic_a", start_at_latest=True, include_key="iname"),
+        9: Subscription("some", "topic_a", start_at_latest=False, filter_key="iname", filter_values=("i1",), batch_count=1),
+    }
+
+    def served():
+        stream = subscribe_all(spark, store.source(), subs, f"{scratch}/progress").select("sub_id", "msg_id", "attr_value")
+        return sorted(map(tuple, drain_files(stream, f"{scratch}/out", f"{scratch}/offsets").collect()))
+
+    first = [(7, 1, None), (7, 2, None), (9, 1, None)]
+    assert served() == first
+    _publish(store, spark, [4, 5], 1)
+    assert served() == sorted([*first, (7, 4, None), (7, 5, None), (8, 4, "i1"), (8, 5, None), (9, 4, None)])

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ from wharf.streaming.bus import (
     progress_dir,
     run_available,
     subscribe,
+    subscribe_all,
 )
 from wharf.streaming.sinks import (
     await_all,
@@ -76,19 +78,17 @@ def _deliveries_per_subscription(
     run: str,
     columns: list[str],
 ) -> DataFrame:
-    """Serve several subscriptions at once, one query and checkpoint each."""
-    progress = f"{run}/progress"
-    started = []
+    """Serve several subscriptions at once, with one query and one scan per topic."""
+    topics: dict[str, dict[int, Subscription]] = {}
     for sub_id, sub in subs:
-        stream = subscribe(spark, source, sub, progress).select(*columns)
-        out = f"{run}/out/sub={sub_id}"
-        started.append((sub_id, stream, out, start_files(stream, out, group_writer(spark, stream, sub, progress))))
-    await_all([q for *_, q in started])
-    result = None
-    for sub_id, stream, out, _ in started:
-        part = spark.read.schema(stream.schema).parquet(out).select(F.lit(sub_id).cast("bigint").alias("sub_id"), *columns)
-        result = part if result is None else result.unionByName(part)
-    return result
+        topics.setdefault(sub.topic, {})[sub_id] = sub
+    started = []
+    for topic, own in topics.items():
+        stream = subscribe_all(spark, source, own, f"{run}/progress").select("sub_id", *columns)
+        writer = stream.writeStream.option("checkpointLocation", f"{run}/offsets/{topic}")
+        started.append((stream, f"{run}/out/{topic}", start_files(stream, f"{run}/out/{topic}", writer)))
+    await_all([query for *_, query in started])
+    return reduce(DataFrame.unionByName, (spark.read.schema(stream.schema).parquet(out) for stream, out, _ in started))
 
 
 # ------------------------------------------------------------ subscriptions --

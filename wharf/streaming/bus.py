@@ -235,6 +235,41 @@ def subscribe(
     return df.where(attribute_filter(sub)).withColumn("attr_value", included_attribute(sub))
 
 
+def subscribe_all(
+    spark: SparkSession, source: BusSource, subs: dict[int, Subscription], progress_root: str
+) -> DataFrame:
+    """The deliveries of several subscriptions to one topic, read once for all of them.
+
+    A delivery gives one row per subscription that takes it, with the envelope,
+    ``sub_id`` (its key in ``subs``) and ``attr_value``.  Each subscription keeps
+    its own start position, filter and attribute; a fetch is bounded by the
+    smallest of their bounds.  The query that reads the stream has one progress
+    for all, so use :func:`subscribe` for groups that stop and go on their own.
+    """
+    (topic,) = {sub.topic for sub in subs.values()}
+    bound = min((sub.batch_count for sub in subs.values() if sub.batch_count), default=None)
+    df = source.read_stream(spark, max_files=bound, topic=topic)
+    columns, skipped, served = df.columns, None, []
+    for sub_id, sub in subs.items():
+        takes = attribute_filter(sub)
+        old = backlog(spark, source, sub, progress_root)
+        if old is not None:
+            old = old.withColumn("_sub", F.lit(sub_id))
+            skipped = old if skipped is None else skipped.unionByName(old)
+            takes &= ~F.coalesce(F.array_contains("_skips", F.lit(sub_id)), F.lit(False))
+        else:
+            cutoff = start_position(spark, source, sub, progress_root)
+            if cutoff is not None:
+                takes &= F.col("recv_ts") > ntz_literal(cutoff)
+        row = F.struct(F.lit(sub_id).cast("bigint").alias("sub_id"), included_attribute(sub).alias("attr_value"))
+        served.append(F.when(takes, row))
+    if skipped is not None:
+        skips = skipped.groupBy("producer", "batch").agg(F.collect_set("_sub").alias("_skips"))
+        df = df.join(skips, ["producer", "batch"], "left")
+    taken = df.select(*columns, F.explode(F.array_compact(F.array(*served))).alias("_for"))
+    return taken.select(*columns, "_for.*")
+
+
 def group_writer(
     spark: SparkSession, stream: DataFrame, sub: Subscription, progress_root: str
 ) -> DataStreamWriter:
