@@ -80,17 +80,26 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, *, id_col: str
             for name, kind in (("ids", np.int64), ("vectors", np.float32), ("links", np.int32))
         )
         graph, found = VectorGraph(data, links.astype(np.int64)), []
-        for start in range(0, len(block), 256):
-            part = block.iloc[start : start + 256]
-            wanted = _packed(part, "vector")
-            near, gap = (x[:, : 2 * k + 2] for x in graph.search(wanted, SEARCH_BEAM))
+
+        def add(asking: np.ndarray, wanted: np.ndarray, near: np.ndarray, reached: np.ndarray) -> None:
             exact = np.sqrt(((data[near].astype(np.float64) - wanted[:, None].astype(np.float64)) ** 2).sum(axis=2))
-            query = np.broadcast_to(part["query_id"].to_numpy()[:, None, None], (*near.shape, ids.shape[1]))
-            score = np.broadcast_to(exact[:, :, None], query.shape)
-            own = np.where(np.isfinite(gap)[:, :, None], ids[near], -1)
-            rows = pd.DataFrame({"query_id": query.ravel(), "id": own.ravel(), "score": score.ravel()})
+            # all vectors as near as the last one that an answer may need; their ids break ties
+            reached = reached & (exact <= np.partition(exact, min(k, exact.shape[1] - 1), axis=1)[:, [min(k, exact.shape[1] - 1)]])
+            query, node = np.nonzero(reached)
+            own = ids[near[query, node]]
+            rows = pd.DataFrame({"query_id": asking[query].repeat(own.shape[1]), "id": own.ravel(), "score": exact[query, node].repeat(own.shape[1])})
             rows = rows[(rows["id"] >= 0) & (rows["id"] != rows["query_id"])].sort_values(["query_id", "score", "id"])
             found.append(rows.groupby("query_id").head(k))
+
+        for start in range(0, len(block), 256):
+            part = block.iloc[start : start + 256]
+            asking, wanted = part["query_id"].to_numpy(), _packed(part, "vector")
+            near, gap = graph.search(wanted, SEARCH_BEAM)
+            # where the beam ends among equally near vectors, more of them may lie outside: look at all
+            tied = np.isfinite(gap[:, -1]) & (gap[:, -1] <= gap[:, min(k, gap.shape[1] - 1)] * (1 + 1e-5)) & (gap.shape[1] < len(data))
+            add(asking[~tied], wanted[~tied], near[~tied], np.isfinite(gap[~tied]))
+            for i in np.flatnonzero(tied):
+                add(asking[[i]], wanted[[i]], np.arange(len(data))[None], np.ones((1, len(data)), bool))
         return pd.concat(found)
 
     answers = copies.groupBy("size", "shard", "block").cogroup(asked.groupBy("size", "shard", "block"))
