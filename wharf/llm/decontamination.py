@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.jobs.common import read_table
+from wharf.llm.stored import stored
 
 #: Consecutive words that make a benchmark passage recognisable.
 WINDOW = 13
@@ -74,25 +75,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_i
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row of ``docs`` with ``n_words``, ``n_hit``, ``spans``, ``items`` and ``contaminated``.
+    """One row per row of ``docs``: its id, ``text_key``, ``n_words``, ``n_hit``, ``spans``, ``items`` and ``contaminated``.
 
-    A word is hit when any benchmark window covers it.  The columns of
-    ``docs`` stay; result columns replace columns of the same name.
+    A word is hit when any benchmark window covers it; ``spans`` is NULL where
+    none does.  Other columns are left out, and texts are never shuffled.
     """
-    results = ("n_words", "n_hit", "spans", "items", "contaminated")
     found = find_passages(docs, benchmark, id_col=id_col, text_col=text_col).select(
         F.col(id_col).alias("_id"), F.col("text_key").alias("_key"), "spans", "items"
     )
+    rows = docs.select(id_col, F.xxhash64(text_col).alias("text_key"), F.size(words(F.col(text_col))).cast("long").alias("n_words"))
+    rows = rows.join(found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
     covered = F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))
-    rows = docs.drop(*results).withColumn("n_words", F.size(words(F.col(text_col))).cast("long"))
-    rows = rows.join(found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key")), "left")
-    n_hit = F.coalesce(F.size(F.array_distinct(F.flatten(covered))), F.lit(0)).cast("long")
-    return (
-        rows.drop("_id", "_key")
-        .withColumn("n_hit", F.when(F.col("spans").isNull(), F.lit(0).cast("long")).otherwise(n_hit))
-        .withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
-        .withColumn("contaminated", (F.col("n_hit") > 0) & (ONE_IN * F.col("n_hit") >= F.col("n_words")))
-    )
+    n_hit = F.when(F.col("spans").isNotNull(), F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+    rows = rows.withColumn("n_hit", n_hit.cast("long")).withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
+    contaminated = (F.col("n_hit") > 0) & (ONE_IN * F.col("n_hit") >= F.col("n_words"))
+    return rows.select(id_col, "text_key", "n_words", "n_hit", "spans", "items", contaminated.alias("contaminated"))
 
 
 def without_spans(text: Column, spans: Column) -> Column:
@@ -111,12 +108,17 @@ def without_spans(text: Column, spans: Column) -> Column:
 def decontaminate(docs: DataFrame, benchmark: DataFrame, *, remove: str = "documents") -> DataFrame:
     """``docs`` without contaminated documents, or (``remove="spans"``) without the passages themselves.
 
-    Clean documents, NULL and empty texts stay as they are.
+    Clean documents, NULL and empty texts stay as they are, and so do all other
+    columns, whatever their names.
     """
-    judged = contamination(docs, benchmark)
+    judged = contamination(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "spans", "contaminated")
+    # written first, so that Spark knows its size and moves the few hits rather than the texts
+    hits = stored(judged.where("contaminated" if remove == "documents" else "spans is not null").distinct(), "contaminated")
+    same = docs["doc_id"].eqNullSafe(hits["_id"]) & (F.xxhash64(docs["text"]) == hits["_key"])
     if remove == "documents":
-        return judged.where(~F.col("contaminated")).select(docs.columns)
-    return judged.withColumn("text", without_spans(F.col("text"), F.col("spans"))).select(docs.columns)
+        return docs.join(hits, same, "left_anti")
+    text = without_spans(docs["text"], hits["spans"]).alias("text")
+    return docs.join(hits, same, "left").select(*[text if name == "text" else docs[name] for name in docs.columns])
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
