@@ -22,20 +22,53 @@ from wharf.jobs.common import read_table
 
 #: Ids of derived records are made from the response's id and the record type.
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
-#: Elements whose content is not text, and those that end a line.
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|svg)\b.*?</\1\s*>", re.S | re.I)
-BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|h[1-6]|table|tr|section|article|header|footer|nav|main|aside|pre|blockquote|title|form)\b[^>]*>", re.I)
-TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
+#: A tag, or the beginning of a comment.
+MARKUP = re.compile(r"<(/?)(!--|[a-zA-Z][a-zA-Z0-9-]*|[!?])[^>]*>")
+#: What ends a comment and the elements whose content is not text.
+ENDS = {"!--": re.compile("-->")} | {
+    name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "template", "noscript", "svg")
+}
+#: Elements that end a line.
+BLOCKS = frozenset(
+    "p div br hr li ul ol dl dt dd h1 h2 h3 h4 h5 h6 table tr section article header footer nav main aside pre"
+    " blockquote title form".split()
+)
+HREF = re.compile(r"""\shref\s*=\s*["']?([^"'\s>]+)""", re.I)
+NUMBERED = re.compile("&#0*([0-9]+)")
 SPACE = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[ \n]*")
-LINK = re.compile(r"""<a\b[^>]*?\shref\s*=\s*["']?([^"'\s>]+)""", re.I)
 RECORD = "record_type string, record_id string, content_type string, block string, block_digest string, payload_digest string"
 
 
-def plain_text(page: str) -> str:
-    """The visible text of an HTML page, one block element a line."""
-    text = TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page)))
-    return LINES.sub("\n", SPACE.sub(" ", html.unescape(text))).strip()
+def unescape(text: str) -> str:
+    """``text`` with its character references resolved, however many digits they have."""
+    return html.unescape(NUMBERED.sub(lambda found: f"&#{found[1][:9]}", text))
+
+
+def read_page(page: str) -> tuple[str, list[str]]:
+    """The visible text of an HTML page, one block element a line, and the targets of its links.
+
+    The page is read once from start to end.  A comment or hidden element that
+    is never closed loses only its opening tag; the text after it stays.
+    """
+    kept, links, at = [], [], 0
+    last, unclosed = page.rfind(">") + 1, set()  # no tag ends after ``last``
+    while tag := MARKUP.search(page, at, last):
+        kept.append(page[at : tag.start()])
+        at, name = tag.end(), tag[2].lower()
+        if name in BLOCKS:
+            kept.append("\n")
+        elif name == "a" and not tag[1]:
+            links += HREF.findall(tag[0])[:1]
+        elif name in ENDS and not tag[1] and name not in unclosed:
+            if end := ENDS[name].search(page, tag.end(2)):
+                kept.append(" ")
+                at = end.end()
+            else:
+                unclosed.add(name)
+    kept.append(page[at:])
+    text = LINES.sub("\n", SPACE.sub(" ", unescape("".join(kept)))).strip()
+    return text, [unescape(link) for link in dict.fromkeys(links)]
 
 
 def digest(data: bytes) -> str:
@@ -47,7 +80,7 @@ def derived_id(response_id: str, kind: str) -> str:
 
 
 def _derive(response_id: str, headers: dict[str, str] | None, payload: str) -> list[tuple]:
-    data, text = payload.encode(), plain_text(payload)
+    data, (text, links) = payload.encode(), read_page(payload)
     source = digest(data)
     conversion = derived_id(response_id, "conversion")
     fields = {
@@ -58,7 +91,7 @@ def _derive(response_id: str, headers: dict[str, str] | None, payload: str) -> l
         **{f"source-{name.lower()}": " ".join(str(value).split()) for name, value in sorted((headers or {}).items())},
     }
     lines = [f"{name}: {value}" for name, value in fields.items()]
-    lines += [f"outlink: {html.unescape(link)}" for link in dict.fromkeys(LINK.findall(HIDDEN.sub(" ", payload)))]
+    lines += [f"outlink: {link}" for link in links]
     described = "\r\n".join(lines) + "\r\n"
     return [
         ("metadata", derived_id(response_id, "metadata"), "application/warc-fields", described, digest(described.encode()), source),
