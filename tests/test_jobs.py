@@ -13,7 +13,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from wharf.jobs import bus_reports, catalog, loads, payments, publishing, records, reports, streams, tables, upkeep
+from wharf.jobs import bus_reports, catalog, loads, payments, publishing, records, reports, revenue, streams, tables, upkeep
 
 RAW_TABLES = [
     "bus_messages", "log_rows", "raw_lines", "pb_records", "write_requests",
@@ -95,6 +95,9 @@ PAIRS = {
     "payment_recovery": (payments.payment_recovery, payments.PAYMENT_RECOVERY_SQL),
     "payment_outlier_alerts": (payments.payment_outlier_alerts, payments.PAYMENT_OUTLIER_ALERTS_SQL),
     "active_user_report": (reports.active_user_report, reports.ACTIVE_USER_REPORT_SQL),
+    "column_profile": (reports.column_profile, reports.COLUMN_PROFILE_SQL),
+    "related_apps": (reports.related_apps, reports.RELATED_APPS_SQL),
+    "daily_revenue_refresh": (revenue.daily_revenue_refresh, revenue.DAILY_REVENUE_SQL),
     "log_source_reconciliation": (reports.log_source_reconciliation, reports.LOG_SOURCE_RECONCILIATION_SQL),
     "stream_first_seen_user": (streams.stream_first_seen_user, streams.STREAM_FIRST_SEEN_USER_SQL),
 }

@@ -1,4 +1,4 @@
-"""Reports over the log table and its sources: active users, devices, and what each route delivered."""
+"""Reports over the log table and its sources: users, devices, column values, and what each route delivered."""
 
 from __future__ import annotations
 
@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from wharf.functions.device_records import device_reading
 from wharf.functions.records import log_record_check, log_record_columns, strip_one_cr
-from wharf.jobs.common import loaded_log_table, read_table
+from wharf.jobs.common import LOG_COLUMNS, loaded_log_table, read_table
 from wharf.jobs.streams import bus_source
+from wharf.jobs.tables import ROUTED_LOG_SQL
 from wharf.operators.events import active_users
 from wharf.operators.messages import earliest_deliveries
+from wharf.operators.overlap import most_similar
+from wharf.operators.profiles import column_profiles
 from wharf.session import new_run_dir
 from wharf.sources.warehouse import ColumnDef, TableSpec
 from wharf.streaming.bus import Subscription, progress_dir, subscribe
@@ -118,3 +121,47 @@ SELECT ds, platform, count(*) FILTER (route = 'rows') AS n_rows, count(*) FILTER
   CAST(coalesce(sum(amount_cents) FILTER (route = 'messages'), 0) AS DECIMAL(38,0)) AS messages_cents
 FROM r GROUP BY ds, platform
 """
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of the loaded log table by month partition, empty partitions included."""
+    wh, table = loaded_log_table(spark, folder, "profile")
+    months = wh.metadata(table)[1].level(0).names
+    return column_profiles(wh.read(table, with_partitions=True).drop("part_l1"), "part_l0", months)
+
+
+COLUMN_PROFILE_SQL = f"""
+WITH r AS ({ROUTED_LOG_SQL}),
+v AS ({" UNION ALL ".join(
+    f"SELECT part_l0, '{c}' AS column_name, "
+    + ("NULL" if c in ("platform", "action", "note") else "datediff('day', DATE '1970-01-01', ds)" if c == "ds" else c)
+    + f"::BIGINT AS k, {c}::VARCHAR AS v FROM r" for c in LOG_COLUMNS)}),
+c AS (SELECT part_l0, column_name, k, v, count(*) AS n FROM v GROUP BY ALL),
+frame AS (SELECT part_l0, column_name FROM (VALUES ('p_202603'), ('p_202604'), ('p_202605'), ('default')) a(part_l0),
+  (SELECT unnest({list(LOG_COLUMNS)}) AS column_name))
+SELECT part_l0, column_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rows,
+  CAST(coalesce(sum(n) FILTER (v IS NULL), 0) AS BIGINT) AS n_nulls, count(v) AS n_distinct,
+  first(v ORDER BY k, v) FILTER (v IS NOT NULL) AS min_value,
+  first(v ORDER BY k DESC, v DESC) FILTER (v IS NOT NULL) AS max_value,
+  first(v ORDER BY n DESC, k, v) FILTER (v IS NOT NULL) AS top_value,
+  coalesce(max(n) FILTER (v IS NOT NULL), 0) AS top_count
+FROM frame LEFT JOIN c USING (part_l0, column_name) GROUP BY ALL
+"""
+
+
+def related_apps(spark: SparkSession, folder: str) -> DataFrame:
+    """For each application the ten others whose users overlap most with its own."""
+    wh, table = loaded_log_table(spark, folder, "relatedapps")
+    found = most_similar(wh.read(table), "app_id", "user_key", 10)
+    return found.withColumnsRenamed({"item": "app_id", "related": "related_app_id"})
+
+
+RELATED_APPS_SQL = """
+WITH u AS (SELECT DISTINCT app_id, user_key FROM log_rows),
+s AS (SELECT app_id, count(*) AS n FROM u GROUP BY app_id),
+p AS (SELECT a.app_id, b.app_id AS related_app_id, count(*) AS n_shared FROM u a JOIN u b USING (user_key)
+  WHERE a.app_id <> b.app_id GROUP BY ALL)
+SELECT p.app_id, CAST(row_number() OVER (PARTITION BY p.app_id ORDER BY n_shared / (s.n + t.n - n_shared) DESC, related_app_id) AS INT) AS position,
+  related_app_id, n_shared, n_shared / (s.n + t.n - n_shared) AS similarity
+FROM p JOIN s ON s.app_id = p.app_id JOIN s t ON t.app_id = related_app_id QUALIFY position <= 10
+"""

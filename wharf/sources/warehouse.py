@@ -537,12 +537,14 @@ class Warehouse:
         partition: str | None = None,
         subpartition: str | None = None,
         overwrite: bool = True,
+        keep_untouched: bool = False,
     ) -> set[tuple[str, str]]:
         """Write typed rows, matching columns by name.
 
         Without a target every row is routed; with one, a row routed
         elsewhere fails the write.  Overwrite (the default) replaces the
-        whole addressed scope, even with empty input, and nothing else.
+        whole addressed scope, even with empty input, and nothing else; with
+        ``keep_untouched`` it replaces only the leaves that ``df`` has rows for.
         Returns the leaves that received rows.
         """
         spec, layout = self.metadata(table)
@@ -550,7 +552,7 @@ class Warehouse:
         cols = [
             F.col(f"`{c.name}`").cast(spark_type(c.type)).alias(c.name) for c in spec.columns
         ]
-        return self._write_rows(table, spec, layout, df.select(*cols), partition, subpartition, overwrite)
+        return self._write_rows(table, spec, layout, df.select(*cols), partition, subpartition, overwrite, not keep_untouched)
 
     def write_strings(
         self,
@@ -644,6 +646,7 @@ class Warehouse:
         partition: str | None,
         subpartition: str | None,
         overwrite: bool,
+        truncate: bool = True,
     ) -> set[tuple[str, str]]:
         targets = (partition, subpartition)
         parts = []
@@ -681,7 +684,7 @@ class Warehouse:
                 )
             parts.append(checked.otherwise(r).alias(PART_COLUMNS[i]))
         data = rows.select(*[F.col(f"`{c}`") for c in rows.columns[: len(spec.columns)]], *parts)
-        return self._insert(self.ident(table), data, overwrite, targets, truncate=True)
+        return self._insert(self.ident(table), data, overwrite, targets, truncate)
 
     def _insert(
         self,
