@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wharf.jobs import revenue
 from wharf.sources.warehouse import Warehouse
 
+
 def test_runs_touch_only_days_with_new_rows(spark, monkeypatch):
     def batch(*rows):
         """Rows of day ``row_id // 10`` in April; ids from 90 on have none."""
