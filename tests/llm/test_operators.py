@@ -144,7 +144,7 @@ def test_texts_stay_without_known_languages(spark):
 
 
 def test_licence_notices_by_family(spark):
-    lines = ["Nothing to see here.", "Released under the MIT License.", "Some text.\nLicensed under CC BY-NC 4.0.", None, ""]
+    lines = ["Nothing to see here.", "Released under the MIT License.", "Some text.\n\nLicensed under CC BY-NC 4.0.", None, ""]
     docs = spark.createDataFrame([*enumerate(lines), *((i, f"plain words number {i}") for i in range(10, 60))], "doc_id long, text string")
     found = licenses.find_licenses(docs, licenses.fit_licenses(docs)).collect()
     assert {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in found} == {1: [(0, "MIT")], 2: [(1, "CC-BY-NC-4.0")]}
