@@ -23,11 +23,11 @@ from importlib.resources import files
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.jobs.common import read_table
-from wharf.llm.decontamination import words
+from wharf.llm.decontamination import LOWER, UPPER, WORD, words
 
 #: About so many ordinary paragraphs for training, and the least share of a known passage's word pairs.
 SAMPLE, ALIKE = 3000, 0.8
@@ -54,18 +54,30 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "family string, text string").unionByName(own.select(F.col("families")[0].alias("family"), "text"))
 
 
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column through a generator, so that filters and later columns read it instead of working it out again."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
 def paragraphs(docs: DataFrame, *, id_col: str, text_col: str) -> DataFrame:
     """The paragraphs of all texts: the id, ``paragraph`` (from 0) and ``text``."""
-    return docs.select(F.col(id_col), F.posexplode(F.split(text_col, BREAK)).alias("paragraph", "text"))
+    split = _once(docs.select(F.col(id_col), F.col(text_col).alias("whole text")), "all paragraphs", F.split("whole text", BREAK))
+    return split.select(F.col(id_col), F.posexplode("all paragraphs").alias("paragraph", "text"))
 
 
 def _pairs(rows: DataFrame, keep: list[str]) -> DataFrame:
-    """Each two neighbouring words of ``text`` as a hash, ``gram``, with the ``line`` that holds both, NULL if none does."""
-    lines = F.transform(F.split("text", "\n"), lambda text, line: F.transform(words(text), lambda w: F.struct(w.alias("word"), line.alias("line"))))
-    found = rows.select(*keep, F.flatten(lines).alias("words")).where(F.size("words") > 1)
-    found = found.select("*", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("start"))
-    one, two = F.element_at("words", F.col("start")), F.element_at("words", F.col("start") + 1)
-    return found.select(*keep, F.xxhash64(one["word"], two["word"]).alias("gram"), F.when(one["line"] == two["line"], one["line"]).alias("line"))
+    """Each two neighbouring words of ``text`` as a hash, ``gram``, with the ``line`` that holds both, NULL if none does.
+
+    A line takes along the first word of the next one, as every line within a paragraph has words.
+    """
+    lines = _once(rows.select(*keep, "text"), "lines", F.split("text", "\n")).select(*keep, "lines", F.posexplode("lines").alias("line", "here"))
+    after = F.get("lines", F.col("line") + 1)
+    joined = F.concat_ws(" ", "here", F.regexp_extract(F.translate(after, UPPER, LOWER), WORD, 0))
+    found = _once(lines.select(*keep, "line", after.isNotNull().alias("goes_on"), joined.alias("joined")), "words", words(F.col("joined")))
+    last = F.size("words") - 1
+    found = found.select(*keep, "line", "goes_on", "words", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))).alias("start"))
+    gram = F.xxhash64(F.element_at("words", F.col("start")), F.element_at("words", F.col("start") + 1))
+    return found.select(*keep, gram.alias("gram"), F.when(~F.col("goes_on") | (F.col("start") < last), F.col("line")).alias("line"))
 
 
 @dataclass(frozen=True)
