@@ -65,3 +65,11 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "text string")
     assert spelling_variants(docs).count() == 0
     assert near_words(word_counts(docs)).count() == 0
+
+
+def test_vocabulary_is_never_copied_through_the_driver(spark):
+    words = spark.createDataFrame([("house", 9), ("hause", 3), ("mouse", 4)], "word string, n long")
+    docs = spark.createDataFrame([("house " * 9 + "hause " * 3,)], "text string")
+    for found in (near_words(words), spelling_variants(docs)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -10,6 +10,10 @@ One edit also leaves the first or the second half of a word whole.  Each
 signature therefore carries one half as it is spelled and takes only the other
 half as a multiset, which keeps words apart that merely have the same letters.
 Words with an equal signature are joined and then compared exactly.
+
+All joins here sort and merge.  The vocabulary compresses so well that Spark
+would take it for a table small enough to copy through the driver, although its
+signatures are many times as large.
 """
 
 from __future__ import annotations
@@ -86,7 +90,7 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     signed = words.select("word", "n", F.explode(_signatures(F.col("word"))).alias("signature"))
     a, b = signed.alias("a"), signed.alias("b")
-    met = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.word") < F.col("b.word")))
+    met = a.join(b.hint("merge"), (F.col("a.signature") == F.col("b.signature")) & (F.col("a.word") < F.col("b.word")))
     met = met.where(F.levenshtein("a.word", "b.word", 1) == 1)
     one = F.struct(F.col("a.word").alias("word"), F.col("a.n").alias("n"), F.col("b.word").alias("near"), F.col("b.n").alias("near_n"))
     two = F.struct(F.col("b.word").alias("word"), F.col("b.n").alias("n"), F.col("a.word").alias("near"), F.col("a.n").alias("near_n"))
@@ -101,7 +105,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     """
     ways = stored(forms.select("word", F.col("form").alias("root")), "forms")
     while True:
-        onward = ways.select(F.col("word").alias("root"), F.col("root").alias("further"))
+        onward = ways.select(F.col("word").alias("root"), F.col("root").alias("further")).hint("merge")
         if ways.join(onward, "root", "left_semi").isEmpty():
             return ways
         ways = stored(ways.join(onward, "root", "left").select("word", F.coalesce("further", "root").alias("root")), "forms")
@@ -123,7 +127,8 @@ def spelling_variants(docs: DataFrame, *, text_col: str = "text", min_letters: i
     above = -F.col("best.order") >= FORM_RATIO * F.col("n")
     near = near.select("word", "n_near", F.when(above, F.col("best.near")).alias("form"), F.when(above, -F.col("best.order")).alias("form_n"))
     near = stored(near, "near-words")
-    found = words.join(near, "word", "left").join(_roots(near.where("form is not null")), "word", "left")
+    roots = _roots(near.where("form is not null"))
+    found = words.join(near.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left")
     return found.select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n"
     )
