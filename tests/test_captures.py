@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from wharf.jobs.payments import payment_outlier_alerts
 from wharf.jobs.streams import stream_text
 from wharf.streaming.bus import ENVELOPE
+from wharf.streaming.sinks import first_deliveries
 
 
 def _capture(spark, folder: str, rows: list[tuple]) -> None:
@@ -21,3 +24,19 @@ def _capture(spark, folder: str, rows: list[tuple]) -> None:
 def test_text_is_read_from_every_file(spark, scratch):
     _capture(spark, scratch, [(n, "audit_trail", "a", f"text {n}", f"2026-03-0{n} 10:00:00") for n in range(1, 8)])
     assert sorted(map(tuple, stream_text(spark, scratch).collect())) == [(n, f"text {n}") for n in range(1, 8)]
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_alerts_do_not_depend_on_the_files(spark, data_root, scratch, files):
+    for name in ("log_rows", "table_defs", "partition_defs", "bus_messages"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(files).write.parquet(f"{scratch}/{name}.parquet")
+    want = sorted(map(tuple, payment_outlier_alerts(spark, f"{data_root}/sf0.001").collect()))
+    assert want and sorted(map(tuple, payment_outlier_alerts(spark, scratch).collect())) == want
+
+
+def test_a_topic_without_messages_is_read_again(spark, scratch):
+    schema = "msg_id long, recv_ts timestamp_ntz"
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/in")
+    for _ in range(2):
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        assert first_deliveries(stream, f"{scratch}/run").isStreaming
