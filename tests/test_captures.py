@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wharf.jobs.payments import payment_outlier_alerts
-from wharf.jobs.streams import stream_text
+from wharf.jobs.streams import stream_text, topic_relay
 from wharf.streaming.bus import ENVELOPE
 from wharf.streaming.sinks import first_deliveries
 
@@ -26,6 +26,12 @@ def test_text_is_read_from_every_file(spark, scratch):
     assert sorted(map(tuple, stream_text(spark, scratch).collect())) == [(n, f"text {n}") for n in range(1, 8)]
 
 
+def test_relay_takes_the_earliest_delivery_of_all_files(spark, data_root, scratch):
+    spark.read.parquet(f"{data_root}/sf0.001/subscriptions.parquet").write.parquet(f"{scratch}/subscriptions.parquet")
+    _capture(spark, scratch, [(5, "pay_events", "pay_ok", f"day {day}", f"2026-06-0{day} 10:00:00") for day in range(9, 1, -1)])
+    assert [(r.msg_id, bytes(r.value)) for r in topic_relay(spark, scratch).collect()] == [(5, b"day 2")]
+
+
 @pytest.mark.parametrize("files", [1, 7])
 def test_alerts_do_not_depend_on_the_files(spark, data_root, scratch, files):
     for name in ("log_rows", "table_defs", "partition_defs", "bus_messages"):
